@@ -13,13 +13,15 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.operators.dedup import drop_duplicate_rows as _drop_duplicate_rows
 from emporium.operators.keys import with_surrogate_key
 from emporium.operators.profiling import table_preview as _table_preview
 from emporium.operators.profiling import table_profile as _table_profile
 from emporium.operators.profiling import value_counts
-from emporium.plans import cleaning, recommendations, reports
+from emporium.operators.pairs import pair_counts
+from emporium.plans import analytics, approximate, cleaning, geo, quality, recommendations, reports
 from emporium.plans.warehouse import Warehouse, open_warehouse, refresh_warehouse
 from emporium.session import new_work_dir, shared_dir
 from emporium.sources.extracts import RawExtracts, read_extracts
@@ -208,3 +210,159 @@ def churn_risk_all(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def recommendations_entry(spark: SparkSession, raw_dir: str) -> DataFrame:
     return recommendations.recommendations_report(session_warehouse(spark, raw_dir))
+
+
+# -- analytics ----------------------------------------------------------------
+def _orders_parsed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return cleaning.parse_order_timestamps(extracts(spark, raw_dir).order_headers)
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.cohort_retention(session_warehouse(spark, raw_dir))
+
+
+def declining_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.declining_categories(session_warehouse(spark, raw_dir))
+
+
+def category_month_over_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.category_month_over_month(session_warehouse(spark, raw_dir))
+
+
+def revenue_running_total(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.revenue_running_total(session_warehouse(spark, raw_dir))
+
+
+def revenue_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.revenue_rollup(session_warehouse(spark, raw_dir))
+
+
+def revenue_by_customer_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.revenue_by_customer_state(session_warehouse(spark, raw_dir))
+
+
+def state_to_state_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.state_to_state_flows(session_warehouse(spark, raw_dir))
+
+
+def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.top_products_per_category(session_warehouse(spark, raw_dir))
+
+
+def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.seller_scorecard(session_warehouse(spark, raw_dir), _orders_parsed(spark, raw_dir))
+
+
+def monthly_active_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.monthly_active_buyers(session_warehouse(spark, raw_dir))
+
+
+def seller_revenue_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.seller_revenue_share(session_warehouse(spark, raw_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.customer_rfm_scores(session_warehouse(spark, raw_dir))
+
+
+def review_score_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.review_score_distribution(
+        session_warehouse(spark, raw_dir), extracts(spark, raw_dir).order_reviews
+    )
+
+
+def delivery_delay_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.delivery_delay_by_state(_orders_parsed(spark, raw_dir), extracts(spark, raw_dir).customers)
+
+
+def review_response_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.review_response_times(extracts(spark, raw_dir).order_reviews)
+
+
+def payment_type_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.payment_type_summary(session_warehouse(spark, raw_dir))
+
+
+def order_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = extracts(spark, raw_dir)
+    return analytics.order_size_distribution(raw.order_headers, raw.order_items)
+
+
+def purchase_weekday_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.purchase_weekday_hour(_orders_parsed(spark, raw_dir))
+
+
+def multi_state_persons(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.multi_state_persons(extracts(spark, raw_dir).customers)
+
+
+def product_pair_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Co-purchased product pairs in at least two orders."""
+    raw = extracts(spark, raw_dir)
+    known = raw.order_headers.select("order_id").distinct()
+    incidences = raw.order_items.join(known, "order_id", "left_semi").select("order_id", "product_id")
+    return pair_counts(incidences, "order_id", "product_id", min_support=2).select(
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        F.col("together").alias("together_orders"),
+        F.col("count_a").alias("orders_a"),
+        F.col("count_b").alias("orders_b"),
+    )
+
+
+# -- geography ------------------------------------------------------------------
+def zip_prefix_centroids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return geo.zip_prefix_centroids(extracts(spark, raw_dir).geolocation)
+
+
+def order_line_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = extracts(spark, raw_dir)
+    return geo.order_line_distance(
+        raw.order_headers, raw.order_items, raw.customers, raw.sellers, geo.zip_prefix_centroids(raw.geolocation)
+    )
+
+
+def freight_by_distance_band(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return geo.freight_by_distance_band(order_line_distance(spark, raw_dir))
+
+
+# -- approximate ----------------------------------------------------------------
+def approx_monthly_active_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_monthly_active_buyers(session_warehouse(spark, raw_dir))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_price_quantiles_by_category(session_warehouse(spark, raw_dir))
+
+
+def approx_delivery_days_median_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_delivery_days_median_by_state(
+        _orders_parsed(spark, raw_dir), extracts(spark, raw_dir).customers
+    )
+
+
+def approx_column_cardinality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_column_cardinality(extracts(spark, raw_dir))
+
+
+def heavy_hitter_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.heavy_hitter_sellers(extracts(spark, raw_dir).order_items)
+
+
+# -- data quality ---------------------------------------------------------------
+def order_payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.order_payment_reconciliation(extracts(spark, raw_dir))
+
+
+def referential_integrity_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.referential_integrity_report(extracts(spark, raw_dir))
+
+
+def duplicate_row_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.duplicate_row_report(extracts(spark, raw_dir))
+
+
+def raw_extract_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Validate every extract; good rows and the quarantine go to a new work folder."""
+    work = new_work_dir(spark, "validation")
+    return quality.validate_extracts(extracts(spark, raw_dir), f"{work}/passed", f"{work}/quarantine")

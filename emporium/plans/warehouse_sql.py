@@ -82,9 +82,10 @@ fact_reviews AS (
 """
 
 
-def with_warehouse(body: str) -> str:
-    """A statement whose FROM clauses may name any warehouse table."""
-    return f"WITH {WAREHOUSE_CTES}\n{body}"
+def with_warehouse(body: str, extra_ctes: str = "") -> str:
+    """A statement whose FROM clauses may name any warehouse table (and ``extra_ctes``)."""
+    more = f",\n{extra_ctes}" if extra_ctes else ""
+    return f"WITH {WAREHOUSE_CTES}{more}\n{body}"
 
 
 TRANSLATE_CATEGORIES_SQL = """

@@ -9,6 +9,8 @@ from __future__ import annotations
 import pytest
 
 from emporium import jobs
+from emporium.plans import analytics_sql as A
+from emporium.plans import quality_sql as Q
 from emporium.plans import reports_sql as R
 from emporium.plans import warehouse_sql as W
 from tests.conftest import assert_matches_sql, data_dir
@@ -41,6 +43,34 @@ CASES = {
     "category_performance": (jobs.category_performance, R.CATEGORY_PERFORMANCE_SQL, True),
     "low_rated_categories": (jobs.low_rated_categories, R.LOW_RATED_CATEGORIES_SQL, True),
     "top_sellers": (jobs.top_sellers, R.TOP_SELLERS_SQL, True),
+    "cohort_retention": (jobs.cohort_retention, A.COHORT_RETENTION_SQL, False),
+    "declining_categories": (jobs.declining_categories, A.DECLINING_CATEGORIES_SQL, True),
+    "category_month_over_month": (jobs.category_month_over_month, A.CATEGORY_MONTH_OVER_MONTH_SQL, False),
+    "revenue_running_total": (jobs.revenue_running_total, A.REVENUE_RUNNING_TOTAL_SQL, True),
+    "revenue_rollup": (jobs.revenue_rollup, A.REVENUE_ROLLUP_SQL, False),
+    "revenue_by_customer_state": (jobs.revenue_by_customer_state, A.REVENUE_BY_CUSTOMER_STATE_SQL, True),
+    "state_to_state_flows": (jobs.state_to_state_flows, A.STATE_TO_STATE_FLOWS_SQL, False),
+    "top_products_per_category": (jobs.top_products_per_category, A.TOP_PRODUCTS_PER_CATEGORY_SQL, False),
+    "seller_scorecard": (jobs.seller_scorecard, A.SELLER_SCORECARD_SQL, False),
+    "monthly_active_buyers": (jobs.monthly_active_buyers, A.MONTHLY_ACTIVE_BUYERS_SQL, False),
+    "seller_revenue_share": (jobs.seller_revenue_share, A.SELLER_REVENUE_SHARE_SQL, False),
+    "customer_rfm_scores": (jobs.customer_rfm_scores, A.CUSTOMER_RFM_SCORES_SQL, False),
+    "review_score_distribution": (jobs.review_score_distribution, A.REVIEW_SCORE_DISTRIBUTION_SQL, False),
+    "delivery_delay_by_state": (jobs.delivery_delay_by_state, A.DELIVERY_DELAY_BY_STATE_SQL, False),
+    "review_response_times": (jobs.review_response_times, A.REVIEW_RESPONSE_TIMES_SQL, False),
+    "payment_type_summary": (jobs.payment_type_summary, A.PAYMENT_TYPE_SUMMARY_SQL, True),
+    "order_size_distribution": (jobs.order_size_distribution, A.ORDER_SIZE_DISTRIBUTION_SQL, False),
+    "purchase_weekday_hour": (jobs.purchase_weekday_hour, A.PURCHASE_WEEKDAY_HOUR_SQL, False),
+    "multi_state_persons": (jobs.multi_state_persons, A.MULTI_STATE_PERSONS_SQL, False),
+    "product_pair_counts": (jobs.product_pair_counts, A.PRODUCT_PAIR_COUNTS_SQL, False),
+    "zip_prefix_centroids": (jobs.zip_prefix_centroids, Q.ZIP_PREFIX_CENTROIDS_SQL, False),
+    "order_line_distance": (jobs.order_line_distance, Q.ORDER_LINE_DISTANCE_SQL, False),
+    "freight_by_distance_band": (jobs.freight_by_distance_band, Q.FREIGHT_BY_DISTANCE_BAND_SQL, False),
+    "heavy_hitter_sellers": (jobs.heavy_hitter_sellers, Q.HEAVY_HITTER_SELLERS_SQL, False),
+    "order_payment_reconciliation": (jobs.order_payment_reconciliation, Q.ORDER_PAYMENT_RECONCILIATION_SQL, False),
+    "referential_integrity_report": (jobs.referential_integrity_report, Q.REFERENTIAL_INTEGRITY_REPORT_SQL, False),
+    "duplicate_row_report": (jobs.duplicate_row_report, Q.DUPLICATE_ROW_REPORT_SQL, False),
+    "raw_extract_validation": (jobs.raw_extract_validation, Q.RAW_EXTRACT_VALIDATION_SQL, False),
 }
 
 
