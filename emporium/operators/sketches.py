@@ -10,8 +10,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,20 +26,26 @@ def approx_quantile(c: str | Column, q: float) -> Column:
 
 
 def column_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
-    """Estimated distinct non-null values of every column of every table (one pass each)."""
-    parts = []
+    """Estimated distinct non-null values of every column of every table.
+
+    All tables are unpivoted into (table, column, value-as-text) rows and one
+    grouped aggregate keeps a sketch per column: sketches then live in
+    ordinary hash-aggregate buffers, spread over tasks by column, instead of
+    one very wide single-row buffer.
+    """
+    long = None
     for name, df in tables.items():
-        est = df.agg(*[approx_distinct(F.col(f"`{c}`")).alias(f"_c{i}") for i, c in enumerate(df.columns)])
-        rows = F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("approx_distinct"))
-                for i, c in enumerate(df.columns)
-            ]
-        )
-        parts.append(
-            est.select(F.explode(rows).alias("r")).select(F.lit(name).alias("table_name"), "r.column_name", "r.approx_distinct")
-        )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        cells = F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"))
+                    for c in df.columns
+                ]
+            )
+        ).alias("cell")
+        part = df.select(F.lit(name).alias("table_name"), cells).select("table_name", "cell.*")
+        long = part if long is None else long.unionByName(part)
+    return long.groupBy("table_name", "column_name").agg(approx_distinct("v").alias("approx_distinct"))
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float, count_col: str = "approx_lines") -> DataFrame:

@@ -47,11 +47,11 @@ class WarehouseStore:
 
     def publish(self, snapshot: str) -> None:
         """Make ``snapshot`` the current warehouse (one small atomic append)."""
-        marker = self.spark.createDataFrame(
-            [(snapshot, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "snapshot string, published_at timestamp_ntz",
+        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        marker = self.spark.range(1).select(
+            F.lit(snapshot).alias("snapshot"), F.lit(stamp).cast("timestamp_ntz").alias("published_at")
         )
-        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
+        marker.write.mode("append").parquet(f"{self.root}/_published")
 
     def current_snapshot(self) -> str | None:
         """The newest published snapshot id, or None for an empty store."""
