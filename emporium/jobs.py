@@ -366,3 +366,33 @@ def raw_extract_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Validate every extract; good rows and the quarantine go to a new work folder."""
     work = new_work_dir(spark, "validation")
     return quality.validate_extracts(extracts(spark, raw_dir), f"{work}/passed", f"{work}/quarantine")
+
+
+class StopRequested(RuntimeError):
+    """Raised from a progress callback to stop a refresh part way."""
+
+
+def warehouse_refresh_restart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A refresh stopped after three tables, then rerun; the end state equals one refresh.
+
+    While stopped, the store still serves the earlier complete load.
+    """
+    store = WarehouseStore(spark, new_work_dir(spark, "warehouse"))
+    raw = extracts(spark, raw_dir)
+    refresh_warehouse(raw, store)
+    earlier = store.current_snapshot()
+    written: list[str] = []
+
+    def stop_after_three(table: str) -> None:
+        written.append(table)
+        if len(written) == 3:
+            raise StopRequested(f"stopped after {written}")
+
+    try:
+        refresh_warehouse(raw, store, on_table_written=stop_after_three)
+    except StopRequested:
+        pass
+    if store.current_snapshot() != earlier:
+        raise RuntimeError("a stopped refresh must not publish")
+    refresh_warehouse(raw, store)
+    return store.row_counts()

@@ -44,15 +44,13 @@ def merge_keys(existing: DataFrame, incoming: DataFrame, key_col: str) -> DataFr
     """Upsert distinct ``incoming`` rows into a keyed dimension.
 
     Rows already present (whole-row match, null equal to null) keep their key;
-    new rows get keys above every existing key. Nothing is collected to the
-    driver: the current maximum travels as a one-row aggregate.
+    new rows get keys above every existing key. Only one number, the current
+    maximum key, reaches the driver.
     """
     cols = [c for c in existing.columns if c != key_col]
     incoming = incoming.select(*cols).dropDuplicates()
     known = existing.select(*cols)
     new_rows = incoming.join(known, on=[incoming[c].eqNullSafe(known[c]) for c in cols], how="left_anti")
-    top = existing.agg(F.coalesce(F.max(key_col) + 1, F.lit(0)).alias("_key_start"))
-    new_keyed = with_surrogate_key(
-        new_rows.join(F.broadcast(top), how="inner", on=F.lit(True)), key_col, start="_key_start"
-    )
-    return existing.unionByName(new_keyed)
+    top = existing.agg(F.max(key_col)).first()[0]
+    start = 0 if top is None else int(top) + 1
+    return existing.unionByName(with_surrogate_key(new_rows, key_col, start=start))
