@@ -94,9 +94,13 @@ def read_extracts(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> Ra
     return _LazyExtracts(spark, raw_dir, fmt)
 
 
-def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, schema: StructType, line_sep: str | None = None) -> DataFrame:
     """Read a headered CSV extract (a file or a folder of files).
 
+    ``line_sep`` names the record separator. Left unset, it is detected; a
+    file whose records end in CR LF should name "\r\n" so line breaks inside
+    quoted text are kept exactly rather than normalised to LF.
+
     Quoted fields may hold commas, doubled quotes and CR/LF line breaks
     (``multiLine``: each file is then read by one task, so large extracts
     should arrive as several files). Everything is read as text first, so
@@ -104,8 +108,9 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> Data
     become null; then columns are bound by header name and cast. Malformed
     records fail the read.
     """
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
     text = (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -126,6 +131,14 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> Data
     return conform(cleaned, schema)
 
 
-def read_csv_extracts(spark: SparkSession, csv_dir: str) -> RawExtracts:
+def read_csv_extracts(spark: SparkSession, csv_dir: str, line_sep: str | None = None) -> RawExtracts:
     """Read every extract from ``csv_dir/<name>.csv``; geolocation is optional."""
-    return read_extracts(spark, csv_dir, fmt="csv")
+    tables: dict[str, DataFrame | None] = {}
+    for name, schema in RAW_SCHEMAS.items():
+        try:
+            tables[name] = read_csv_extract(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema, line_sep)
+        except AnalysisException:
+            if name != "geolocation":
+                raise
+            tables[name] = None
+    return RawExtracts(**tables)
