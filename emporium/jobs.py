@@ -23,6 +23,8 @@ from emporium.operators.profiling import value_counts
 from emporium.operators.pairs import pair_counts
 from emporium.plans import analytics, approximate, cleaning, geo, quality, recommendations, reports
 from emporium.plans.warehouse import Warehouse, open_warehouse, refresh_warehouse
+from emporium.schemas import ORDER_ITEMS
+from emporium.streaming import jobs as streaming
 from emporium.session import new_work_dir, shared_dir
 from emporium.sources.extracts import RawExtracts, read_extracts
 from emporium.sources.store import WarehouseStore
@@ -396,3 +398,38 @@ def warehouse_refresh_restart(spark: SparkSession, raw_dir: str) -> DataFrame:
         raise RuntimeError("a stopped refresh must not publish")
     refresh_warehouse(raw, store)
     return store.row_counts()
+
+
+# -- streaming ------------------------------------------------------------------
+def _extract_stream(spark: SparkSession, raw_dir: str, name: str, purpose: str) -> streaming.StreamPaths:
+    """Stream paths where the extract file itself is the one arriving file."""
+    work = new_work_dir(spark, purpose)
+    base = raw_dir.rstrip("/")
+    return streaming.StreamPaths(
+        source=f"{base}/{name}.par[q]uet", checkpoint=f"{work}/checkpoint", output=f"{work}/output", base_path=base
+    )
+
+
+def order_status_stream_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streaming.order_status_counts_stream(spark, _extract_stream(spark, raw_dir, "order_headers", "status-stream"))
+
+
+def daily_revenue_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streaming.daily_revenue_stream(
+        spark,
+        _extract_stream(spark, raw_dir, "order_items", "daily-revenue-stream"),
+        extracts(spark, raw_dir).order_headers,
+        ORDER_ITEMS,
+    )
+
+
+def order_stream_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streaming.order_stream_dedup(spark, _extract_stream(spark, raw_dir, "order_headers", "order-dedup-stream"))
+
+
+def windowed_order_counts_watermark(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streaming.windowed_order_counts(spark, _extract_stream(spark, raw_dir, "order_headers", "order-window-stream"))
+
+
+def order_items_stream_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streaming.ingest_stream(spark, _extract_stream(spark, raw_dir, "order_items", "items-ingest-stream"), ORDER_ITEMS)

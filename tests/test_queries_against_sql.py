@@ -13,6 +13,7 @@ from emporium.plans import analytics_sql as A
 from emporium.plans import quality_sql as Q
 from emporium.plans import reports_sql as R
 from emporium.plans import warehouse_sql as W
+from emporium.streaming import reference_sql as S
 from tests.conftest import assert_matches_sql, data_dir
 
 # (query job, reference SQL, whether row order is part of the answer)
@@ -71,6 +72,11 @@ CASES = {
     "referential_integrity_report": (jobs.referential_integrity_report, Q.REFERENTIAL_INTEGRITY_REPORT_SQL, False),
     "duplicate_row_report": (jobs.duplicate_row_report, Q.DUPLICATE_ROW_REPORT_SQL, False),
     "raw_extract_validation": (jobs.raw_extract_validation, Q.RAW_EXTRACT_VALIDATION_SQL, False),
+    "warehouse_refresh_restart": (jobs.warehouse_refresh_restart, W.WAREHOUSE_ROW_COUNTS_SQL, False),
+    "order_status_stream_counts": (jobs.order_status_stream_counts, S.STREAMED_ORDER_STATUS_COUNTS_SQL, True),
+    "daily_revenue_stream": (jobs.daily_revenue_stream, S.DAILY_REVENUE_OF_LINES_SQL, False),
+    "order_stream_dedup": (jobs.order_stream_dedup, S.DISTINCT_ORDER_ROWS_SQL, False),
+    "order_items_stream_ingest": (jobs.order_items_stream_ingest, S.INGESTED_ORDER_ITEMS_SQL, False),
 }
 
 
