@@ -21,7 +21,7 @@ from emporium.operators.profiling import table_preview as _table_preview
 from emporium.operators.profiling import table_profile as _table_profile
 from emporium.operators.profiling import value_counts
 from emporium.operators.pairs import pair_counts
-from emporium.plans import analytics, approximate, cleaning, geo, quality, recommendations, reports
+from emporium.plans import analytics, approximate, cleaning, geo, models, quality, recommendations, reports
 from emporium.plans.warehouse import Warehouse, open_warehouse, refresh_warehouse
 from emporium.schemas import ORDER_ITEMS
 from emporium.streaming import jobs as streaming
@@ -433,3 +433,24 @@ def windowed_order_counts_watermark(spark: SparkSession, raw_dir: str) -> DataFr
 
 def order_items_stream_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return streaming.ingest_stream(spark, _extract_stream(spark, raw_dir, "order_items", "items-ingest-stream"), ORDER_ITEMS)
+
+
+# -- models ---------------------------------------------------------------------
+def review_score_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.review_score_model(extracts(spark, raw_dir), new_work_dir(spark, "models"))
+
+
+def delivery_days_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.delivery_days_model(extracts(spark, raw_dir), new_work_dir(spark, "models"))
+
+
+def rfm_kmeans_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.rfm_kmeans_segments(session_warehouse(spark, raw_dir), new_work_dir(spark, "models"))
+
+
+def churn_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.churn_model(session_warehouse(spark, raw_dir), new_work_dir(spark, "models"))
+
+
+def category_revenue_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.category_revenue_forecast(session_warehouse(spark, raw_dir))
