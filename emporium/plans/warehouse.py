@@ -95,6 +95,22 @@ def build_dim_customers(customers: DataFrame) -> DataFrame:
     return with_surrogate_key(drop_duplicate_rows(customers), "customer_key")
 
 
+PRODUCT_DIMENSION_COLUMNS = (
+    "product_key",
+    "product_id",
+    "product_category_name_english",
+    "product_weight_g",
+    "product_length_cm",
+    "product_height_cm",
+    "product_width_cm",
+)
+
+
+def product_rows(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Distinct translated and filled product rows, all ten columns."""
+    return drop_duplicate_rows(fill_unknown_categories(translate_categories(products, translation)))
+
+
 def build_dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Translated, filled, de-duplicated products with ``product_key``.
 
@@ -102,17 +118,8 @@ def build_dim_products(products: DataFrame, translation: DataFrame) -> DataFrame
     differing only in a dropped column remain as identical-looking rows with
     distinct keys.
     """
-    filled = drop_duplicate_rows(fill_unknown_categories(translate_categories(products, translation)))
-    keyed = with_surrogate_key(filled, "product_key")
-    return keyed.select(
-        "product_key",
-        "product_id",
-        "product_category_name_english",
-        "product_weight_g",
-        "product_length_cm",
-        "product_height_cm",
-        "product_width_cm",
-    )
+    keyed = with_surrogate_key(product_rows(products, translation), "product_key")
+    return keyed.select(*PRODUCT_DIMENSION_COLUMNS)
 
 
 def build_dim_sellers(sellers: DataFrame) -> DataFrame:
