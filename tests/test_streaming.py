@@ -67,7 +67,7 @@ def test_watermark_discards_rows_that_arrive_too_late(spark):
     def orders(rows):
         # made-up order rows: (order id, purchase time)
         data = [(oid, "c", "delivered", ts, None, None, None, "2018-02-01 00:00:00") for oid, ts in rows]
-        return spark.createDataFrame(data, ORDER_HEADERS)
+        return spark.createDataFrame(data, ORDER_HEADERS).coalesce(1)  # one file per arrival
 
     orders([("a", "2018-01-01 10:05:00"), ("b", "2018-01-01 10:30:00"), ("c", "2018-01-02 12:00:00")]).write.mode(
         "append"
