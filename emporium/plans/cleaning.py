@@ -48,6 +48,16 @@ def parse_order_timestamps(orders: DataFrame) -> DataFrame:
     )
 
 
+def parse_review_times(reviews: DataFrame) -> DataFrame:
+    """The two review times of every review row, parsed (no de-duplication).
+
+    Enough wherever only the set of review times matters, such as the date
+    dimension: it reads two narrow columns instead of shuffling whole rows
+    with their comment texts.
+    """
+    return reviews.select(*[parse_timestamp_strict(c) for c in REVIEW_TIMESTAMPS])
+
+
 def parse_review_timestamps(reviews: DataFrame) -> DataFrame:
     """De-duplicate whole review rows, then parse the two review time texts."""
     distinct = drop_duplicate_rows(reviews)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators.keys import merge_keys, with_surrogate_key
-from emporium.plans.cleaning import parse_order_timestamps, parse_review_timestamps
+from emporium.plans.cleaning import parse_order_timestamps, parse_review_times
 from emporium.plans.warehouse import (
     PRODUCT_DIMENSION_COLUMNS,
     build_dim_customers,
@@ -90,7 +90,7 @@ def initial_load(raw: RawExtracts, store: WarehouseStore) -> str:
     """Load the first delivery: the seven tables, product rows and staging; then publish."""
     snap = store.begin_snapshot()
     orders = parse_order_timestamps(raw.order_headers)
-    dates = _write_and_read(store, snap, "dim_date", build_dim_date(orders, parse_review_timestamps(raw.order_reviews)))
+    dates = _write_and_read(store, snap, "dim_date", build_dim_date(orders, parse_review_times(raw.order_reviews)))
     customers = _write_and_read(store, snap, "dim_customers", build_dim_customers(raw.customers))
     keyed = _write_product_rows(
         store, snap, with_surrogate_key(product_rows(raw.products, raw.category_translation), "product_key")
@@ -154,7 +154,7 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
         store,
         snap,
         "dim_date",
-        old.dim_date.unionByName(build_dim_date(new_orders, parse_review_timestamps(raw.order_reviews))).distinct(),
+        old.dim_date.unionByName(build_dim_date(new_orders, parse_review_times(raw.order_reviews))).distinct(),
     )
 
     # facts of touched orders are rebuilt from all staged rows plus this delivery

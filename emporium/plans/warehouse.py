@@ -22,6 +22,7 @@ from emporium.operators.keys import with_surrogate_key
 from emporium.plans.cleaning import (
     fill_unknown_categories,
     parse_order_timestamps,
+    parse_review_times,
     parse_review_timestamps,
     translate_categories,
 )
@@ -197,9 +198,7 @@ def build_fact_reviews(reviews: DataFrame) -> DataFrame:
 def build_dimensions(raw: RawExtracts) -> dict[str, DataFrame]:
     """The four dimension tables as lazy plans."""
     return {
-        "dim_date": build_dim_date(
-            parse_order_timestamps(raw.order_headers), parse_review_timestamps(raw.order_reviews)
-        ),
+        "dim_date": build_dim_date(parse_order_timestamps(raw.order_headers), parse_review_times(raw.order_reviews)),
         "dim_customers": build_dim_customers(raw.customers),
         "dim_products": build_dim_products(raw.products, raw.category_translation),
         "dim_sellers": build_dim_sellers(raw.sellers),
