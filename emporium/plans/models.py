@@ -1,8 +1,10 @@
 """Learned models on the order data, trained and scored with Spark ML.
 
 Feature tables are built with DataFrame aggregations (one row per order or
-per person), so training data never passes through the driver; the fitted
-models are small and are saved under a caller-given folder.
+per person), so training data never passes through the driver. Each is
+checkpointed to the shared folder before fitting, because every fitting
+stage would otherwise re-run its joins. The fitted models are small and are
+saved under a caller-given folder.
 
 Evaluation splits are by order id: orders whose id ends in hex digit 0, 1 or
 2 are held out and never reach ``fit``.
@@ -145,7 +147,7 @@ def delivery_days_model(raw: RawExtracts, model_dir: str) -> DataFrame:
         .where(F.col("order_delivered_customer_date").isNotNull())
         .withColumn("label", _days_between("order_purchase_timestamp", "order_delivered_customer_date"))
     )
-    examples = _fill_numeric(examples, NUMERIC_AT_PURCHASE)
+    examples = _fill_numeric(examples, NUMERIC_AT_PURCHASE).checkpoint(eager=True)
     pipeline = Pipeline(
         stages=_assemble(NUMERIC_AT_PURCHASE, ["customer_state", "seller_state"])
         + [GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=SEED)]
@@ -179,8 +181,10 @@ def review_score_model(raw: RawExtracts, model_dir: str) -> DataFrame:
     )
     numeric = NUMERIC_AT_PURCHASE + ["delivered", "delivery_days", "days_late", "is_late", "carrier_days"]
     orders = _fill_numeric(known, numeric).dropDuplicates(["order_id"])
-    examples = reviews.select("review_id", "order_id", (F.col("review_score") <= 2).cast("double").alias("label")).join(
-        orders, "order_id"
+    examples = (
+        reviews.select("review_id", "order_id", (F.col("review_score") <= 2).cast("double").alias("label"))
+        .join(orders, "order_id")
+        .checkpoint(eager=True)
     )
     pipeline = Pipeline(
         stages=_assemble(numeric, ["order_status", "customer_state"])
@@ -209,7 +213,7 @@ def rfm_kmeans_segments(wh: Warehouse, model_dir: str, k: int = 5, as_of=None) -
             "_f": F.log1p(F.col("frequency").cast("double")),
             "_m": F.log1p(F.coalesce(F.col("monetary"), F.lit(0.0))),
         }
-    )
+    ).checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
@@ -259,8 +263,11 @@ def churn_model(wh: Warehouse, model_dir: str, horizon_days: int = 180) -> DataF
         )
 
     later = rows.where(F.col("full_date") > cutoff).select("customer_unique_id").distinct().withColumn("_back", F.lit(1.0))
-    train = history(cutoff).join(later, "customer_unique_id", "left").withColumn(
-        "label", F.when(F.col("_back").isNull(), 1.0).otherwise(0.0)
+    train = (
+        history(cutoff)
+        .join(later, "customer_unique_id", "left")
+        .withColumn("label", F.when(F.col("_back").isNull(), 1.0).otherwise(0.0))
+        .checkpoint(eager=True)
     )
     feats = ["recency_days", "tenure_days", "frequency", "monetary", "lines"]
     pipeline = Pipeline(
