@@ -194,23 +194,26 @@ def validate_extracts(raw: RawExtracts, passed_dir: str, quarantine_dir: str) ->
     """Split every extract into good rows and quarantined rows, and count both.
 
     Good rows are written unchanged (repeats kept) to ``passed_dir/<table>``;
-    each bad row goes to ``quarantine_dir`` with its table, the rule it broke
-    and the row as JSON. Counts are read back from what was written.
+    every bad row of every extract goes, in one write, to ``quarantine_dir``
+    with its table, the rule it broke and the row as JSON. Counts are read
+    back from what was written.
     """
-    counts = []
-    for name, df in raw.tables().items():
-        if name == "geolocation":
-            continue
+    names = [name for name in raw.tables() if name != "geolocation"]
+    bad_rows = []
+    for name in names:
+        df = getattr(raw, name)
         checked = check_rows(name, df)
         checked.where(F.col("_broken_rule").isNull()).drop("_broken_rule").write.mode("overwrite").parquet(
             f"{passed_dir}/{name}"
         )
-        checked.where(F.col("_broken_rule").isNotNull()).select(
-            F.lit(name).alias("table_name"),
-            F.col("_broken_rule").alias("rule"),
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row_json"),
-        ).write.mode("append").parquet(quarantine_dir)
-        counts.append((name, df))
+        bad_rows.append(
+            checked.where(F.col("_broken_rule").isNotNull()).select(
+                F.lit(name).alias("table_name"),
+                F.col("_broken_rule").alias("rule"),
+                F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row_json"),
+            )
+        )
+    _union_all(bad_rows).write.mode("overwrite").parquet(quarantine_dir)
     spark = raw.order_headers.sparkSession
     quarantined = spark.read.parquet(quarantine_dir).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_quarantined")
@@ -220,7 +223,7 @@ def validate_extracts(raw: RawExtracts, passed_dir: str, quarantine_dir: str) ->
             spark.read.parquet(f"{passed_dir}/{name}").agg(F.count(F.lit(1)).alias("rows_passed")).select(
                 F.lit(name).alias("table_name"), "rows_passed"
             )
-            for name, _ in counts
+            for name in names
         ]
     )
     out = passed.join(quarantined, "table_name", "left").select(

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions import exact_mean, sum_as_double
+from emporium.functions import exact_mean
 from emporium.operators.ranking import top_k
-from emporium.plans.reports import churn_order, AsOf, category_lines_with_reviews, idle_groups
+from emporium.plans.reports import (
+    AsOf,
+    category_lines_with_reviews,
+    churn_order,
+    idle_groups,
+    product_revenue_ranking,
+)
 from emporium.plans.warehouse import Warehouse
 
 
@@ -28,17 +34,7 @@ def churn_risk_customers(wh: Warehouse, days_inactive: int = 180, limit: int = 2
 
 def top_products(wh: Warehouse, limit: int = 10) -> DataFrame:
     """The best-selling (product, category) groups by revenue without freight."""
-    groups = (
-        wh.fact_orders.where(F.col("price").isNotNull())
-        .join(wh.dim_products, "product_key")
-        .groupBy("product_id", F.col("product_category_name_english").alias("category"))
-        .agg(
-            F.countDistinct("order_id").alias("total_orders"),
-            sum_as_double("price").alias("total_revenue"),
-            exact_mean("price").alias("avg_price"),
-        )
-    )
-    return top_k(groups, limit, [F.desc("total_revenue"), F.asc("product_id"), F.asc("category")])
+    return product_revenue_ranking(wh, limit)
 
 
 def low_rated_categories(wh: Warehouse, min_orders: int = 100) -> DataFrame:

@@ -152,11 +152,29 @@ def churn_risk_report(wh: Warehouse, as_of: AsOf = None, days_inactive: int = 18
     return top_k(idle_groups(wh.fact_orders, wh, as_of, days_inactive), limit, churn_order())
 
 
+def product_revenue_ranking(wh: Warehouse, limit: int) -> DataFrame:
+    """The ``limit`` best-selling (product, category) groups by revenue without freight.
+
+    Priced lines only; several lines of a product in one order count once in
+    total_orders but each in the sums; a product with dimension rows in two
+    categories forms two groups.
+    """
+    groups = (
+        _priced(wh)
+        .join(wh.dim_products, "product_key")
+        .groupBy("product_id", F.col("product_category_name_english").alias("category"))
+        .agg(
+            F.countDistinct("order_id").alias("total_orders"),
+            sum_as_double("price").alias("total_revenue"),
+            exact_mean("price").alias("avg_price"),
+        )
+    )
+    return top_k(groups, limit, [F.desc("total_revenue"), F.asc("product_id"), F.asc("category")])
+
+
 def best_selling_products(wh: Warehouse) -> DataFrame:
     """Top ten products by revenue without freight, over priced lines."""
-    from emporium.plans.recommendations import top_products
-
-    return top_products(wh, 10)
+    return product_revenue_ranking(wh, 10)
 
 
 def category_lines_with_reviews(wh: Warehouse) -> DataFrame:
