@@ -31,11 +31,20 @@ from emporium.sources.store import WarehouseStore
 
 _LOCK = threading.Lock()
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_EXTRACTS: dict[tuple[str, str], RawExtracts] = {}
 
 
 def extracts(spark: SparkSession, raw_dir: str) -> RawExtracts:
-    """The raw extracts under ``raw_dir``, conformed to their schemas."""
-    return read_extracts(spark, raw_dir)
+    """The raw extracts under ``raw_dir``, conformed to their schemas.
+
+    A delivery folder does not change once written, so each session opens
+    it once.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
+    with _LOCK:
+        if key not in _EXTRACTS:
+            _EXTRACTS[key] = read_extracts(spark, raw_dir)
+        return _EXTRACTS[key]
 
 
 def session_store(spark: SparkSession, raw_dir: str) -> WarehouseStore:
@@ -52,7 +61,7 @@ def session_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
         if key not in _WAREHOUSES:
             store = session_store(spark, raw_dir)
             if store.current_snapshot() is None:
-                refresh_warehouse(extracts(spark, raw_dir), store)
+                refresh_warehouse(read_extracts(spark, raw_dir), store)
             _WAREHOUSES[key] = open_warehouse(store)
         return _WAREHOUSES[key]
 
