@@ -306,6 +306,8 @@ def category_revenue_forecast(wh: Warehouse, horizon_months: int = 3, history_mo
         .agg(F.sum("price").cast("double").alias("revenue"))
     )
     last = monthly.agg(F.max("m")).first()[0]
+    if last is None:
+        last = 0  # no priced lines: the grid below is empty and so is the forecast
     first = last - history_months + 1
     grid = monthly.select("category").distinct().select(
         "category", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("m")
