@@ -10,6 +10,7 @@ reports.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -238,19 +239,48 @@ def write_snapshot(
     store: WarehouseStore,
     snapshot: str,
     on_table_written: Callable[[str], None] | None = None,
+    parallel_jobs: int = 4,
 ) -> None:
-    """Write the seven tables into an unpublished snapshot, dimensions first."""
+    """Write the seven tables into an unpublished snapshot.
+
+    The four dimensions and the payment and review facts do not depend on
+    each other, so their jobs are submitted together from a small thread
+    pool and Spark runs their stages side by side; the order fact follows,
+    joined against the stored dimensions. An exception from any table (or
+    from ``on_table_written``) stops the load after the running jobs finish.
+    """
     dims = build_dimensions(raw)
-    stored: dict[str, DataFrame] = {}
-    for name, df in dims.items():
-        store.write_table(snapshot, name, df)
-        stored[name] = store.read_table(name, snapshot=snapshot)
-        if on_table_written:
-            on_table_written(name)
-    for name, df in build_facts(raw, stored).items():
-        store.write_table(snapshot, name, df)
-        if on_table_written:
-            on_table_written(name)
+    independent: dict[str, DataFrame] = {
+        **dims,
+        "fact_payments": build_fact_payments(raw.order_payments),
+        "fact_reviews": build_fact_reviews(raw.order_reviews),
+    }
+
+    def write(name: str) -> str:
+        store.write_table(snapshot, name, independent[name])
+        return name
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        for done in as_completed([pool.submit(write, name) for name in independent]):
+            name = done.result()
+            if on_table_written:
+                on_table_written(name)
+    stored = {name: store.read_table(name, snapshot=snapshot) for name in dims}
+    dates = broadcast_if_small(stored["dim_date"], DATE_BROADCAST_ROWS)
+    store.write_table(
+        snapshot,
+        "fact_orders",
+        build_fact_orders(
+            parse_order_timestamps(raw.order_headers),
+            raw.order_items,
+            stored["dim_customers"],
+            stored["dim_products"],
+            stored["dim_sellers"],
+            dates,
+        ),
+    )
+    if on_table_written:
+        on_table_written("fact_orders")
 
 
 def refresh_warehouse(
