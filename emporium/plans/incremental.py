@@ -22,14 +22,18 @@ A merge:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.operators.joins import broadcast_if_small
 from emporium.operators.keys import merge_keys, with_surrogate_key
 from emporium.plans.cleaning import parse_order_timestamps, parse_review_times
 from emporium.plans.warehouse import (
+    DATE_BROADCAST_ROWS,
     PRODUCT_DIMENSION_COLUMNS,
     build_dim_customers,
     build_dim_date,
@@ -56,6 +60,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _run_together(steps: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent steps (each submits its own Spark jobs) concurrently."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _stage(store: WarehouseStore, snapshot: str, raw: RawExtracts) -> None:
     for name in STAGED:
         (
@@ -90,19 +101,38 @@ def initial_load(raw: RawExtracts, store: WarehouseStore) -> str:
     """Load the first delivery: the seven tables, product rows and staging; then publish."""
     snap = store.begin_snapshot()
     orders = parse_order_timestamps(raw.order_headers)
-    dates = _write_and_read(store, snap, "dim_date", build_dim_date(orders, parse_review_times(raw.order_reviews)))
-    customers = _write_and_read(store, snap, "dim_customers", build_dim_customers(raw.customers))
-    keyed = _write_product_rows(
-        store, snap, with_surrogate_key(product_rows(raw.products, raw.category_translation), "product_key")
+
+    def products() -> DataFrame:
+        keyed = _write_product_rows(
+            store, snap, with_surrogate_key(product_rows(raw.products, raw.category_translation), "product_key")
+        )
+        return _write_and_read(store, snap, "dim_products", keyed.select(*PRODUCT_DIMENSION_COLUMNS))
+
+    dims = _run_together(
+        {
+            "dates": lambda: _write_and_read(
+                store, snap, "dim_date", build_dim_date(orders, parse_review_times(raw.order_reviews))
+            ),
+            "customers": lambda: _write_and_read(store, snap, "dim_customers", build_dim_customers(raw.customers)),
+            "products": products,
+            "sellers": lambda: _write_and_read(store, snap, "dim_sellers", build_dim_sellers(raw.sellers)),
+        }
     )
-    products = _write_and_read(store, snap, "dim_products", keyed.select(*PRODUCT_DIMENSION_COLUMNS))
-    sellers = _write_and_read(store, snap, "dim_sellers", build_dim_sellers(raw.sellers))
-    store.write_table(
-        snap, "fact_orders", build_fact_orders(orders, raw.order_items, customers, products, sellers, F.broadcast(dates))
+    _run_together(
+        {
+            "orders": lambda: store.write_table(
+                snap,
+                "fact_orders",
+                build_fact_orders(
+                    orders, raw.order_items, dims["customers"], dims["products"], dims["sellers"],
+                    broadcast_if_small(dims["dates"], DATE_BROADCAST_ROWS),
+                ),
+            ),
+            "payments": lambda: store.write_table(snap, "fact_payments", build_fact_payments(raw.order_payments)),
+            "reviews": lambda: store.write_table(snap, "fact_reviews", build_fact_reviews(raw.order_reviews)),
+            "staging": lambda: _stage(store, snap, raw),
+        }
     )
-    store.write_table(snap, "fact_payments", build_fact_payments(raw.order_payments))
-    store.write_table(snap, "fact_reviews", build_fact_reviews(raw.order_reviews))
-    _stage(store, snap, raw)
     store.publish(snap)
     return snap
 
@@ -120,42 +150,53 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
         top = df.agg(F.max(key)).first()[0]
         return -1 if top is None else int(top)
 
-    # customers and sellers: upsert, remembering which natural keys gained rows
-    top_c = _max_key(old.dim_customers, "customer_key")
-    customers = _write_and_read(store, snap, "dim_customers", merge_keys(old.dim_customers, raw.customers, "customer_key"))
-    changed_customers = customers.where(F.col("customer_key") > top_c).select("customer_id").distinct()
-    top_s = _max_key(old.dim_sellers, "seller_key")
-    sellers = _write_and_read(store, snap, "dim_sellers", merge_keys(old.dim_sellers, raw.sellers, "seller_key"))
-    changed_sellers = sellers.where(F.col("seller_key") > top_s).select("seller_id").distinct()
-
-    # products: recompute rows over everything, keep keys of rows that survive
-    old_keyed = spark.read.parquet(store.table_path(current, PRODUCT_ROWS))
-    rows = product_rows(
-        staged(store, "products").unionByName(raw.products),
-        staged(store, "category_translation").unionByName(raw.category_translation),
-    )
-    cols = rows.columns
-    kept = old_keyed.join(rows, _null_safe_match(old_keyed, rows, cols), "left_semi")
-    removed = old_keyed.join(rows, _null_safe_match(old_keyed, rows, cols), "left_anti")
-    added = with_surrogate_key(
-        rows.join(old_keyed, _null_safe_match(rows, old_keyed, cols), "left_anti"),
-        "product_key",
-        start=_max_key(old_keyed, "product_key") + 1,
-    )
-    keyed = _write_product_rows(store, snap, kept.unionByName(added))
-    products = _write_and_read(store, snap, "dim_products", keyed.select(*PRODUCT_DIMENSION_COLUMNS))
-    changed_products = keyed.where(F.col("product_key") > _max_key(old_keyed, "product_key")).select(
-        "product_id"
-    ).unionByName(removed.select("product_id")).distinct()
-
-    # dates: keys are the dates themselves, so new dates simply join the old ones
-    new_orders = parse_order_timestamps(raw.order_headers)
-    dates = _write_and_read(
-        store,
-        snap,
-        "dim_date",
-        old.dim_date.unionByName(build_dim_date(new_orders, parse_review_times(raw.order_reviews))).distinct(),
+    def upsert(table: str, key: str, natural: str, incoming: DataFrame):
+        """Merge one entity dimension; return it and the natural keys that gained rows."""
+        existing = getattr(old, table)
+        top = _max_key(existing, key)
+        stored = _write_and_read(store, snap, table, merge_keys(existing, incoming, key))
+        return stored, stored.where(F.col(key) > top).select(natural).distinct()
+
+    def products():
+        """Recompute product rows over everything; keep keys of rows that survive."""
+        old_keyed = spark.read.parquet(store.table_path(current, PRODUCT_ROWS))
+        top = _max_key(old_keyed, "product_key")
+        rows = product_rows(
+            staged(store, "products").unionByName(raw.products),
+            staged(store, "category_translation").unionByName(raw.category_translation),
+        )
+        cols = rows.columns
+        kept = old_keyed.join(rows, _null_safe_match(old_keyed, rows, cols), "left_semi")
+        removed = old_keyed.join(rows, _null_safe_match(old_keyed, rows, cols), "left_anti")
+        added = with_surrogate_key(
+            rows.join(old_keyed, _null_safe_match(rows, old_keyed, cols), "left_anti"), "product_key", start=top + 1
+        )
+        keyed = _write_product_rows(store, snap, kept.unionByName(added))
+        stored = _write_and_read(store, snap, "dim_products", keyed.select(*PRODUCT_DIMENSION_COLUMNS))
+        changed = (
+            keyed.where(F.col("product_key") > top).select("product_id")
+            .unionByName(removed.select("product_id"))
+            .distinct()
+        )
+        return stored, changed
+
+    def dates():
+        """Keys are the dates themselves, so new dates simply join the old ones."""
+        new = build_dim_date(parse_order_timestamps(raw.order_headers), parse_review_times(raw.order_reviews))
+        return _write_and_read(store, snap, "dim_date", old.dim_date.unionByName(new).distinct())
+
+    dims = _run_together(
+        {
+            "customers": lambda: upsert("dim_customers", "customer_key", "customer_id", raw.customers),
+            "sellers": lambda: upsert("dim_sellers", "seller_key", "seller_id", raw.sellers),
+            "products": products,
+            "dates": dates,
+        }
     )
+    customers, changed_customers = dims["customers"]
+    sellers, changed_sellers = dims["sellers"]
+    products_dim, changed_products = dims["products"]
+    date_dim = broadcast_if_small(dims["dates"], DATE_BROADCAST_ROWS)
 
     # facts of touched orders are rebuilt from all staged rows plus this delivery
     all_orders = staged(store, "order_headers").unionByName(raw.order_headers)
@@ -173,21 +214,27 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
         parse_order_timestamps(all_orders.join(touched, "order_id", "left_semi")),
         all_items.join(touched, "order_id", "left_semi"),
         customers,
-        products,
+        products_dim,
         sellers,
-        F.broadcast(dates),
-    )
-    store.write_table(
-        snap, "fact_orders", old.fact_orders.join(touched, "order_id", "left_anti").unionByName(rebuilt)
-    )
-    store.write_table(
-        snap, "fact_payments", old.fact_payments.unionByName(build_fact_payments(raw.order_payments))
+        date_dim,
     )
     seen = staged(store, "order_reviews").distinct()
     fresh = raw.order_reviews.distinct()
     unseen = fresh.join(seen, _null_safe_match(fresh, seen, fresh.columns), "left_anti")
-    store.write_table(snap, "fact_reviews", old.fact_reviews.unionByName(build_fact_reviews(unseen)))
-
+    _run_together(
+        {
+            "orders": lambda: store.write_table(
+                snap, "fact_orders", old.fact_orders.join(touched, "order_id", "left_anti").unionByName(rebuilt)
+            ),
+            "payments": lambda: store.write_table(
+                snap, "fact_payments", old.fact_payments.unionByName(build_fact_payments(raw.order_payments))
+            ),
+            "reviews": lambda: store.write_table(
+                snap, "fact_reviews", old.fact_reviews.unionByName(build_fact_reviews(unseen))
+            ),
+        }
+    )
+    # staged only now, so the rebuild above read each row of this delivery once
     _stage(store, snap, raw)
     store.publish(snap)
     return snap
