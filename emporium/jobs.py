@@ -25,7 +25,7 @@ from emporium.plans import analytics, approximate, cleaning, geo, models, qualit
 from emporium.plans.warehouse import Warehouse, open_warehouse, refresh_warehouse
 from emporium.schemas import ORDER_ITEMS
 from emporium.streaming import jobs as streaming
-from emporium.session import new_work_dir, shared_dir
+from emporium.session import new_work_dir, run_concurrently, shared_dir
 from emporium.sources.extracts import RawExtracts, read_extracts
 from emporium.sources.store import WarehouseStore
 
@@ -136,10 +136,13 @@ def warehouse_append(spark: SparkSession, raw_dir: str) -> DataFrame:
     store = WarehouseStore(spark, new_work_dir(spark, "warehouse"))
     store.create_empty()
     built = session_warehouse(spark, raw_dir)
-    for name, df in built.tables().items():
-        store.append_table(name, df)
-    for name, df in built.tables().items():
-        store.append_table(name, df.select(*reversed(df.columns)))
+    run_concurrently({name: (lambda n=name, d=df: store.append_table(n, d)) for name, df in built.tables().items()})
+    run_concurrently(
+        {
+            name: (lambda n=name, d=df: store.append_table(n, d.select(*reversed(d.columns))))
+            for name, df in built.tables().items()
+        }
+    )
     return store.row_counts()
 
 

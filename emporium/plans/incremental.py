@@ -22,8 +22,6 @@ A merge:
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,6 +43,7 @@ from emporium.plans.warehouse import (
     product_rows,
 )
 from emporium.schemas import RAW_SCHEMAS
+from emporium.session import run_concurrently
 from emporium.sources.extracts import RawExtracts, conform
 from emporium.sources.store import WarehouseStore
 
@@ -60,13 +59,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _run_together(steps: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
-    """Run independent steps (each submits its own Spark jobs) concurrently."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = {name: pool.submit(step) for name, step in steps.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def _stage(store: WarehouseStore, snapshot: str, raw: RawExtracts) -> None:
     for name in STAGED:
         (
@@ -108,7 +100,7 @@ def initial_load(raw: RawExtracts, store: WarehouseStore) -> str:
         )
         return _write_and_read(store, snap, "dim_products", keyed.select(*PRODUCT_DIMENSION_COLUMNS))
 
-    dims = _run_together(
+    dims = run_concurrently(
         {
             "dates": lambda: _write_and_read(
                 store, snap, "dim_date", build_dim_date(orders, parse_review_times(raw.order_reviews))
@@ -118,7 +110,7 @@ def initial_load(raw: RawExtracts, store: WarehouseStore) -> str:
             "sellers": lambda: _write_and_read(store, snap, "dim_sellers", build_dim_sellers(raw.sellers)),
         }
     )
-    _run_together(
+    run_concurrently(
         {
             "orders": lambda: store.write_table(
                 snap,
@@ -185,7 +177,7 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
         new = build_dim_date(parse_order_timestamps(raw.order_headers), parse_review_times(raw.order_reviews))
         return _write_and_read(store, snap, "dim_date", old.dim_date.unionByName(new).distinct())
 
-    dims = _run_together(
+    dims = run_concurrently(
         {
             "customers": lambda: upsert("dim_customers", "customer_key", "customer_id", raw.customers),
             "sellers": lambda: upsert("dim_sellers", "seller_key", "seller_id", raw.sellers),
@@ -221,7 +213,7 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
     seen = staged(store, "order_reviews").distinct()
     fresh = raw.order_reviews.distinct()
     unseen = fresh.join(seen, _null_safe_match(fresh, seen, fresh.columns), "left_anti")
-    _run_together(
+    run_concurrently(
         {
             "orders": lambda: store.write_table(
                 snap, "fact_orders", old.fact_orders.join(touched, "order_id", "left_anti").unionByName(rebuilt)

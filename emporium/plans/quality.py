@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions import valid_timestamp_text
+from emporium.session import run_concurrently
 from emporium.sources.extracts import RawExtracts
 
 
@@ -200,12 +201,12 @@ def validate_extracts(raw: RawExtracts, passed_dir: str, quarantine_dir: str) ->
     """
     names = [name for name in raw.tables() if name != "geolocation"]
     bad_rows = []
+    writes = {}
     for name in names:
         df = getattr(raw, name)
         checked = check_rows(name, df)
-        checked.where(F.col("_broken_rule").isNull()).drop("_broken_rule").write.mode("overwrite").parquet(
-            f"{passed_dir}/{name}"
-        )
+        good = checked.where(F.col("_broken_rule").isNull()).drop("_broken_rule")
+        writes[name] = lambda good=good, name=name: good.write.mode("overwrite").parquet(f"{passed_dir}/{name}")
         bad_rows.append(
             checked.where(F.col("_broken_rule").isNotNull()).select(
                 F.lit(name).alias("table_name"),
@@ -213,7 +214,8 @@ def validate_extracts(raw: RawExtracts, passed_dir: str, quarantine_dir: str) ->
                 F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row_json"),
             )
         )
-    _union_all(bad_rows).write.mode("overwrite").parquet(quarantine_dir)
+    writes["_quarantine"] = lambda: _union_all(bad_rows).write.mode("overwrite").parquet(quarantine_dir)
+    run_concurrently(writes)
     spark = raw.order_headers.sparkSession
     quarantined = spark.read.parquet(quarantine_dir).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_quarantined")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,15 @@ def local_session(app_name: str = "emporium", cores: int | None = None) -> Spark
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def run_concurrently(steps: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent steps, each submitting its own Spark jobs, from a small thread pool.
+
+    Spark schedules jobs from several threads side by side, which keeps the
+    cluster busy while one job waits on a small stage. The first exception is
+    raised once the running steps have finished.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
