@@ -85,7 +85,7 @@ def _write_and_read(store: WarehouseStore, snapshot: str, name: str, df: DataFra
 
 def _write_product_rows(store: WarehouseStore, snapshot: str, keyed: DataFrame) -> DataFrame:
     path = store.table_path(snapshot, PRODUCT_ROWS)
-    keyed.write.mode("overwrite").parquet(path)
+    keyed.write.parquet(path)
     return store.spark.read.parquet(path)
 
 

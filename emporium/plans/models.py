@@ -153,7 +153,7 @@ def delivery_days_model(raw: RawExtracts, model_dir: str) -> DataFrame:
         + [GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=SEED)]
     )
     model = pipeline.fit(examples.where(~is_held_out()))
-    model.write().overwrite().save(f"{model_dir}/delivery_days")
+    model.write().save(f"{model_dir}/delivery_days")
     return model.transform(examples.where(is_held_out())).select(
         "order_id", F.col("prediction").alias("predicted_days")
     )
@@ -194,7 +194,7 @@ def review_score_model(raw: RawExtracts, model_dir: str) -> DataFrame:
         ]
     )
     model = pipeline.fit(examples.where(~is_held_out()))
-    model.write().overwrite().save(f"{model_dir}/review_score")
+    model.write().save(f"{model_dir}/review_score")
     return model.transform(examples.where(is_held_out())).select(
         "review_id", "order_id", vector_to_array("probability")[1].alias("p_low")
     )
@@ -222,7 +222,7 @@ def rfm_kmeans_segments(wh: Warehouse, model_dir: str, k: int = 5, as_of=None) -
         ]
     )
     model = pipeline.fit(persons)
-    model.write().overwrite().save(f"{model_dir}/rfm_kmeans")
+    model.write().save(f"{model_dir}/rfm_kmeans")
     scored = model.transform(persons).select(
         "customer_unique_id", "days_since_last_purchase", "frequency", "monetary", F.col("segment").cast("int")
     )
@@ -278,7 +278,7 @@ def churn_model(wh: Warehouse, model_dir: str, horizon_days: int = 180) -> DataF
         ]
     )
     model = pipeline.fit(train)
-    model.write().overwrite().save(f"{model_dir}/churn")
+    model.write().save(f"{model_dir}/churn")
     return model.transform(history(F.lit(end))).select(
         "customer_unique_id",
         F.col("recency_days").cast("int").alias("days_since_last_purchase"),

@@ -206,7 +206,7 @@ def validate_extracts(raw: RawExtracts, passed_dir: str, quarantine_dir: str) ->
         df = getattr(raw, name)
         checked = check_rows(name, df)
         good = checked.where(F.col("_broken_rule").isNull()).drop("_broken_rule")
-        writes[name] = lambda good=good, name=name: good.write.mode("overwrite").parquet(f"{passed_dir}/{name}")
+        writes[name] = lambda good=good, name=name: good.write.parquet(f"{passed_dir}/{name}")
         bad_rows.append(
             checked.where(F.col("_broken_rule").isNotNull()).select(
                 F.lit(name).alias("table_name"),
@@ -214,7 +214,7 @@ def validate_extracts(raw: RawExtracts, passed_dir: str, quarantine_dir: str) ->
                 F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row_json"),
             )
         )
-    writes["_quarantine"] = lambda: _union_all(bad_rows).write.mode("overwrite").parquet(quarantine_dir)
+    writes["_quarantine"] = lambda: _union_all(bad_rows).write.parquet(quarantine_dir)
     run_concurrently(writes)
     spark = raw.order_headers.sparkSession
     quarantined = spark.read.parquet(quarantine_dir).groupBy("table_name").agg(

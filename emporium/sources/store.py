@@ -43,7 +43,7 @@ class WarehouseStore:
     def write_table(self, snapshot: str, name: str, df: DataFrame) -> None:
         """Write one table of an unpublished snapshot, conformed to its schema."""
         conformed = _conform_to_warehouse(df, name)
-        conformed.write.mode("overwrite").parquet(self.table_path(snapshot, name))
+        conformed.write.parquet(self.table_path(snapshot, name))
 
     def publish(self, snapshot: str) -> None:
         """Make ``snapshot`` the current warehouse (one small atomic append)."""

@@ -4,8 +4,10 @@ Every job takes the folder (or glob) the files arrive in, a checkpoint folder
 and an output folder. State and progress live in the checkpoint, so a job
 that is stopped and started again resumes after the last committed batch,
 and sinks are exactly-once: the file sink records committed batches in its
-own log, and ``foreachBatch`` writers overwrite whole results, so a replayed
-batch writes the same thing again.
+own log, and ``foreachBatch`` writers put each batch's complete result in its
+own ``batch_id=<n>`` folder and skip a folder that already exists, so a
+replayed batch writes nothing twice and nothing is ever deleted; readers
+take the newest batch.
 
 ``run_until_caught_up`` drives a job with an available-now trigger: it
 processes what has arrived (in batches of ``max_files_per_trigger`` files)
@@ -54,28 +56,36 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _overwrite_with(path: str):
+def _complete_result_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("ignore").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
+def latest_complete_result(spark: SparkSession, path: str) -> DataFrame:
+    """The result written by the newest batch of a complete-mode job."""
+    results = spark.read.parquet(path)
+    newest = results.agg(F.max("batch_id")).first()[0]
+    return results.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+
 # -- running order-status counts ---------------------------------------------
 def order_status_counts_stream(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the count of order rows per non-null status as order rows arrive.
 
-    The counts are state in the checkpoint; after every batch the complete
-    counts replace the result table. Returns the result table.
+    The counts are state in the checkpoint; every batch writes the complete
+    counts as a new result version. Returns the newest version.
     """
     orders = file_stream(spark, paths, ORDER_HEADERS, max_files_per_trigger)
     counts = orders.where(F.col("order_status").isNotNull()).groupBy("order_status").agg(
         F.count(F.lit(1)).alias("count")
     )
     run_until_caught_up(
-        counts.writeStream.outputMode("complete").foreachBatch(_overwrite_with(paths.output)), paths.checkpoint
+        counts.writeStream.outputMode("complete").foreachBatch(_complete_result_writer(paths.output)),
+        paths.checkpoint,
     )
-    return spark.read.parquet(paths.output).orderBy(F.desc("count"), F.asc("order_status"))
+    return latest_complete_result(spark, paths.output).orderBy(F.desc("count"), F.asc("order_status"))
 
 
 # -- daily revenue of arriving lines -------------------------------------------
@@ -114,9 +124,10 @@ def daily_revenue_stream(
         F.coalesce(F.sum("_revenue"), F.lit(0)).cast("double").alias("revenue"),
     )
     run_until_caught_up(
-        daily.writeStream.outputMode("complete").foreachBatch(_overwrite_with(paths.output)), paths.checkpoint
+        daily.writeStream.outputMode("complete").foreachBatch(_complete_result_writer(paths.output)),
+        paths.checkpoint,
     )
-    return spark.read.parquet(paths.output)
+    return latest_complete_result(spark, paths.output)
 
 
 # -- de-duplicated order rows --------------------------------------------------
