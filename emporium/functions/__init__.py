@@ -9,6 +9,7 @@ from emporium.functions.columns import (
     idle_days,
     month_name,
     parse_timestamp_strict,
+    seconds_between,
     sum_as_double,
     valid_timestamp_text,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "idle_days",
     "month_name",
     "parse_timestamp_strict",
+    "seconds_between",
     "sum_as_double",
     "valid_timestamp_text",
 ]

@@ -43,6 +43,23 @@ def parse_timestamp_strict(c: str, fmt: str = TIMESTAMP_FORMAT) -> Column:
     )
 
 
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, two zone-less timestamps.
+
+    Computed from the calendar days between the dates and the wall-clock
+    seconds of day, so no session time zone (and no daylight-saving jump)
+    enters the difference. Null if either is null.
+    """
+    a, b = _col(start), _col(end)
+
+    def second_of_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+    return (F.datediff(F.to_date(b), F.to_date(a)).cast("bigint") * 86400 + second_of_day(b) - second_of_day(a)).cast(
+        "bigint"
+    )
+
+
 def month_name(date_col: str | Column) -> Column:
     """Full English month name with a capital initial (January..December)."""
     return F.date_format(_col(date_col), "MMMM")

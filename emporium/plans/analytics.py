@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions import as_of_date, exact_mean, gross, sum_as_double
+from emporium.functions import as_of_date, exact_mean, gross, seconds_between, sum_as_double
 from emporium.operators.dedup import drop_duplicate_rows
 from emporium.operators.ranking import top_k_per_group, with_running_totals
 from emporium.plans.cleaning import parse_review_timestamps
@@ -32,7 +32,7 @@ def _month_index(year: str = "year", month: str = "month"):
 
 
 def _seconds_between(start: str, end: str):
-    return F.timestamp_diff("SECOND", F.col(start), F.col(end))
+    return seconds_between(start, end)
 
 
 # -- revenue over time --------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.functions import seconds_between
 from emporium.operators.sketches import approx_distinct, approx_quantile, column_cardinality, heavy_hitters
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.extracts import RawExtracts
@@ -44,12 +45,7 @@ def approx_delivery_days_median_by_state(orders_parsed: DataFrame, customers: Da
         .distinct()
     )
     states = customers.select("customer_id", "customer_state").distinct()
-    days = (
-        F.timestamp_diff("SECOND", F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")).cast(
-            "double"
-        )
-        / 86400.0
-    )
+    days = seconds_between("order_purchase_timestamp", "order_delivered_customer_date").cast("double") / 86400.0
     rows = orders.join(states, "customer_id", "left").select("order_id", "customer_state", days.alias("_days")).distinct()
     return rows.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"), approx_quantile("_days", 0.5).alias("median_days")

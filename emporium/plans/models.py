@@ -21,7 +21,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions import great_circle_km
+from emporium.functions import great_circle_km, seconds_between
 from emporium.plans.cleaning import parse_order_timestamps
 from emporium.plans.geo import zip_prefix_centroids
 from emporium.plans.reports import rfm_values
@@ -37,7 +37,7 @@ def is_held_out(order_id: str = "order_id"):
 
 
 def _days_between(start: str, end: str):
-    return F.timestamp_diff("SECOND", F.col(start), F.col(end)).cast("double") / F.lit(86400.0)
+    return seconds_between(start, end).cast("double") / F.lit(86400.0)
 
 
 def _distinct_orders(raw: RawExtracts) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from emporium import jobs
+from emporium.functions import seconds_between
 from emporium.plans import models
 from emporium.plans.cleaning import parse_order_timestamps
 from tests.conftest import data_dir
@@ -40,7 +41,7 @@ def test_delivery_days_model_beats_the_mean(spark, raw):
     )
     truth = orders.select(
         "order_id",
-        (F.timestamp_diff("SECOND", F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")) / 86400.0).alias("days"),
+        (seconds_between("order_purchase_timestamp", "order_delivered_customer_date") / 86400.0).alias("days"),
     )
     mean_train = truth.where(~models.is_held_out()).agg(F.avg("days")).first()[0]
     held = truth.where(models.is_held_out()).join(predicted, "order_id")
