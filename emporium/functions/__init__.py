@@ -6,12 +6,14 @@ from emporium.functions.columns import (
     exact_mean,
     great_circle_km,
     gross,
+    instant_wall_clock,
     idle_days,
     month_name,
     parse_timestamp_strict,
     seconds_between,
     sum_as_double,
     valid_timestamp_text,
+    wall_clock_instant,
 )
 
 __all__ = [
@@ -20,10 +22,12 @@ __all__ = [
     "exact_mean",
     "great_circle_km",
     "gross",
+    "instant_wall_clock",
     "idle_days",
     "month_name",
     "parse_timestamp_strict",
     "seconds_between",
     "sum_as_double",
     "valid_timestamp_text",
+    "wall_clock_instant",
 ]

@@ -60,6 +60,23 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     )
 
 
+def wall_clock_instant(ntz: str | Column) -> Column:
+    """The instant whose UTC reading equals the zone-less wall-clock time.
+
+    Lets event-time operators that need an instant (watermarks, windows)
+    work on zone-less times without the session time zone shifting them.
+    """
+    return F.timestamp_seconds(seconds_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ntz))
+
+
+def instant_wall_clock(instant: str | Column) -> Column:
+    """Inverse of ``wall_clock_instant``: the UTC reading of an instant, zone-less."""
+    seconds = F.unix_seconds(_col(instant))
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(
+        F.floor(seconds / 86400).cast("int"), F.lit(0), F.lit(0), F.pmod(seconds, F.lit(86400)).cast("decimal(18,6)")
+    )
+
+
 def month_name(date_col: str | Column) -> Column:
     """Full English month name with a capital initial (January..December)."""
     return F.date_format(_col(date_col), "MMMM")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from emporium.functions import gross
+from emporium.functions import gross, instant_wall_clock, wall_clock_instant
 from emporium.plans.cleaning import parse_order_timestamps
 from emporium.schemas import ORDER_HEADERS
 
@@ -158,18 +158,19 @@ def windowed_order_counts(
 
     Rows whose purchase time is older than the watermark (latest purchase
     time seen minus ``allowed_lateness``) when they arrive are dropped; rows
-    without a purchase time have no window.
+    without a purchase time have no window. Windows follow wall-clock hours
+    whatever the session time zone.
     """
     orders = parse_order_timestamps(file_stream(spark, paths, ORDER_HEADERS, max_files_per_trigger))
     counts = (
         orders.where(F.col("order_purchase_timestamp").isNotNull())
-        .withColumn("_event", F.col("order_purchase_timestamp").cast("timestamp"))
+        .withColumn("_event", wall_clock_instant("order_purchase_timestamp"))
         .withWatermark("_event", allowed_lateness)
         .groupBy(F.window("_event", window).alias("w"))
         .agg(F.count(F.lit(1)).alias("orders"))
         .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            instant_wall_clock("w.start").alias("window_start"),
+            instant_wall_clock("w.end").alias("window_end"),
             "orders",
         )
     )

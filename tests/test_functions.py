@@ -38,3 +38,13 @@ def test_great_circle_distance(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (-23.55, -46.63, -23.55, -46.63)], "a double, b double, c double, d double")
     km = [r[0] for r in df.select(great_circle_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     assert abs(km[0] - 111.19) < 0.01 and km[1] == 0.0
+
+
+def test_wall_clock_instant_round_trip(sao_paulo):
+    from emporium.functions import instant_wall_clock, wall_clock_instant
+
+    df = sao_paulo.createDataFrame([("2017-10-15 00:30:00",), ("1969-12-31 23:59:59",)], "t string").select(
+        parse_timestamp_strict("t")
+    )
+    back = [r[0] for r in df.select(instant_wall_clock(wall_clock_instant("t"))).collect()]
+    assert back == [dt.datetime(2017, 10, 15, 0, 30), dt.datetime(1969, 12, 31, 23, 59, 59)]
