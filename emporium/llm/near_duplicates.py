@@ -131,18 +131,20 @@ def similar_groups(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
 
     ``nodes`` has node, n_shingles and bands, one row per distinct set;
     ``sets_of`` gives (node, shingles) for a table of nodes. Of each band's
-    bucket, every member is checked against one member drawn by hash. Buckets
+    bucket, every member is checked against the member that meets the most
+    others, which in a group of edited copies is close to the original. Buckets
     that still hold several groups then go through an exact prefix filter, so
     no pair of a bucket is left out, and the pairs of one large group of copies
     are never listed. Returns node, component for nodes with links.
     """
     keys = nodes.select("node", "n_shingles", F.explode("bands").alias("key"))
-    drawn = F.min(F.struct(F.xxhash64("node", "key"), "node", "n_shingles"))
-    buckets = keys.groupBy("key").agg(drawn.alias("hub"), F.count("*").alias("size")).where("size > 1")
-    buckets = stored(buckets.select("key", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_n"), "size"), "buckets")
+    buckets = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     members = stored(keys.join(buckets, "key"), "members")
+    central = stored(members.groupBy("node").agg(F.sum("size").alias("met")), "centrality")
+    most = F.max(F.struct("met", "node", "n_shingles")).alias("hub")
+    hubs = stored(members.join(central, "node").groupBy("key").agg(most).select("key", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_n")), "hubs")
     n, m = F.col("n_shingles"), F.col("hub_n")
-    stars = members.where("node != hub").where(100 * F.least(n, m) >= percent * F.greatest(n, m))
+    stars = members.join(hubs, "key").where("node != hub").where(100 * F.least(n, m) >= percent * F.greatest(n, m))
     stars = stored(stars.select(*_pair(F.col("node"), F.col("hub"))).distinct(), "star-pairs")
 
     sets = stored(sets_of(members.select("node").distinct()), "sets")
