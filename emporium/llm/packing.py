@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.storage import stored
 from emporium.llm.texts import slices
-from emporium.llm.token_ids import WordEncoder
+from emporium.llm.token_ids import shared_encoder
 
 RANK_ROWS = 1_000_000
 
@@ -79,7 +79,7 @@ class Slots:
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(tokenizer)
+    encoder = shared_encoder(tokenizer)
     for batch in batches:
         for part, texts in slices(batch, batch.column("text")):
             ids, bounds = encoder.encode(texts, end_id)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from emporium.llm.repair import Grammar, compress
 from emporium.llm.storage import read_file, stored, write_new_file
 from emporium.llm.texts import slices
-from emporium.llm.token_ids import WordEncoder
+from emporium.llm.token_ids import shared_encoder
 
 MAGIC = b"EMPTOK1\n"
 SHARD_IDS = 2_000_000
@@ -65,7 +65,7 @@ class Shard:
 
 
 def _write(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, folder: str) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(tokenizer)
+    encoder = shared_encoder(tokenizer)
     first_rule = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
     held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
     before = low = None

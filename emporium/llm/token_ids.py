@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,11 @@ WORDS_KEPT = 500_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space.
+    """Encodes texts with a tokenizer that drops white space and cuts words from punctuation.
 
     Such a tokenizer gives a text the ids of its words one after another, so
-    ids are kept per word. At most WORDS_KEPT words are kept, then the memory
-    starts anew.
+    ids are kept per word, and a full stop or comma at a word's end is a word
+    of its own. At most WORDS_KEPT words are kept, then the memory starts anew.
     """
 
     def __init__(self, tokenizer: str):
@@ -39,7 +40,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the n + 1 bounds of the texts. Null is empty."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.replace_substring_regex(pc.fill_null(texts, ""), r"(\pL)([.,])(\s|$)", r"\1 \2\3")
+        split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.places) + len(words) > WORDS_KEPT:
@@ -58,6 +60,12 @@ class WordEncoder:
         return out, bounds
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this worker process; later tasks find the words that earlier ones met."""
+    return WordEncoder(tokenizer)
+
+
 def read_tokenizer(path: str) -> str:
     """The contents of a tokenizer file, to be sent to the tasks."""
     with open(path, encoding="utf-8") as file:
