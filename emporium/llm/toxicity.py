@@ -39,7 +39,7 @@ def _presence(values: np.ndarray, owners: np.ndarray, n_texts: int, words: np.nd
     return out
 
 
-def fit(values: np.ndarray, owners: np.ndarray, toxic: np.ndarray, identity: np.ndarray, max_words: int = 500, evidence: float = 30.0, fairness: float = 10.0, ridge: float = 0.5) -> ToxicityModel:
+def fit(values: np.ndarray, owners: np.ndarray, toxic: np.ndarray, identity: np.ndarray, max_words: int = 500, evidence: float = 30.0, fairness: float = 100.0, ridge: float = 0.5) -> ToxicityModel:
     """Fit a logistic model on the distinct word hashes ``values`` of texts ``owners``.
 
     Words whose occurrence depends on the label (a likelihood-ratio statistic
