@@ -2,12 +2,12 @@
 
 A key is built from the row's content, not from its position in a partition:
 
-    key = start + bucket * BUCKET_STRIDE + (rank of the row inside its bucket)
+    key = start + (rows in lower buckets) + (rank of the row inside its bucket)
 
 ``bucket`` is a fixed hash of the whole row into KEY_BUCKETS buckets, and the
-rank orders the rows of a bucket by every column. Rows must be distinct, so the
+rank orders the rows of a bucket by every column. n rows use n keys in a row. Rows must be distinct, so the
 order is total and keys are distinct. The same input always gets the same keys,
-however Spark partitions it, with one shuffle and no driver round trip. Rows
+however Spark partitions it, without a driver round trip. Rows
 are distinct, so the buckets are balanced even when one natural key is hot.
 """
 
@@ -16,10 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY_BUCKETS = 1 << 16
-BUCKET_STRIDE = 1 << 32
-# Upper bound on the keys one call can hand out: KEY_BUCKETS * BUCKET_STRIDE.
-KEY_SPAN = KEY_BUCKETS * BUCKET_STRIDE
+KEY_BUCKETS = 1 << 14
 
 
 def with_surrogate_key(df: DataFrame, key_col: str, start: int = 0) -> DataFrame:
@@ -31,13 +28,13 @@ def with_surrogate_key(df: DataFrame, key_col: str, start: int = 0) -> DataFrame
     cols = df.columns
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(KEY_BUCKETS))
     in_bucket = Window.partitionBy("_key_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-    keyed = df.withColumn("_key_bucket", bucket).withColumn(
-        key_col,
-        (F.lit(start) + F.col("_key_bucket") * F.lit(BUCKET_STRIDE) + F.row_number().over(in_bucket) - 1).cast(
-            "bigint"
-        ),
-    )
-    return keyed.select(key_col, *cols)
+    dealt = df.withColumn("_key_bucket", bucket)
+    # one row per bucket, so a single task can add them up
+    sizes = dealt.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    lower = F.sum("_rows").over(Window.orderBy("_key_bucket")) - F.col("_rows")
+    firsts = sizes.select("_key_bucket", lower.alias("_lower"))
+    ranked = dealt.withColumn("_rank", F.row_number().over(in_bucket) - 1).join(firsts, "_key_bucket")
+    return ranked.select((F.lit(start) + F.col("_lower") + F.col("_rank")).cast("bigint").alias(key_col), *cols)
 
 
 def merge_keys(existing: DataFrame, incoming: DataFrame, key_col: str) -> DataFrame:

@@ -31,7 +31,8 @@ def column_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
     All tables are unpivoted into (table, column, value-as-text) rows and one
     grouped aggregate keeps a sketch per column: sketches then live in
     ordinary hash-aggregate buffers, spread over tasks by column, instead of
-    one very wide single-row buffer.
+    one very wide single-row buffer. Every column gets a row, with 0 where its
+    table is empty.
     """
     long = None
     for name, df in tables.items():
@@ -45,7 +46,10 @@ def column_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
         ).alias("cell")
         part = df.select(F.lit(name).alias("table_name"), cells).select("table_name", "cell.*")
         long = part if long is None else long.unionByName(part)
-    return long.groupBy("table_name", "column_name").agg(approx_distinct("v").alias("approx_distinct"))
+    found = long.groupBy("table_name", "column_name").agg(approx_distinct("v").alias("approx_distinct"))
+    named = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name")) for name, df in tables.items() for c in df.columns]
+    every = long.sparkSession.range(1).select(F.inline(F.array(*named)))
+    return every.join(found, ["table_name", "column_name"], "left").fillna(0, ["approx_distinct"])
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float, count_col: str = "approx_lines") -> DataFrame:

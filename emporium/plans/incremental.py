@@ -150,7 +150,7 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
         return stored, stored.where(F.col(key) > top).select(natural).distinct()
 
     def products():
-        """Recompute product rows over everything; keep keys of rows that survive."""
+        """Recompute product rows over everything. A row keeps its key, also when its English name arrives late."""
         old_keyed = spark.read.parquet(store.table_path(current, PRODUCT_ROWS))
         top = _max_key(old_keyed, "product_key")
         rows = product_rows(
@@ -158,18 +158,13 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
             staged(store, "category_translation").unionByName(raw.category_translation),
         )
         cols = rows.columns
-        kept = old_keyed.join(rows, _null_safe_match(old_keyed, rows, cols), "left_semi")
-        removed = old_keyed.join(rows, _null_safe_match(old_keyed, rows, cols), "left_anti")
-        added = with_surrogate_key(
-            rows.join(old_keyed, _null_safe_match(rows, old_keyed, cols), "left_anti"), "product_key", start=top + 1
-        )
+        source = [c for c in cols if c != "product_category_name_english"]
+        keys = old_keyed.select("product_key", *source)
+        kept = rows.join(keys, _null_safe_match(rows, keys, source)).select("product_key", *[rows[c] for c in cols])
+        added = with_surrogate_key(rows.join(keys, _null_safe_match(rows, keys, source), "left_anti"), "product_key", start=top + 1)
         keyed = _write_product_rows(store, snap, kept.unionByName(added))
         stored = _write_and_read(store, snap, "dim_products", keyed.select(*PRODUCT_DIMENSION_COLUMNS))
-        changed = (
-            keyed.where(F.col("product_key") > top).select("product_id")
-            .unionByName(removed.select("product_id"))
-            .distinct()
-        )
+        changed = keyed.where(F.col("product_key") > top).select("product_id").distinct()
         return stored, changed
 
     def dates():

@@ -12,6 +12,7 @@ Evaluation splits are by order id: orders whose id ends in hex digit 0, 1 or
 
 from __future__ import annotations
 
+import calendar
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -93,8 +94,8 @@ def order_customer_features(raw: RawExtracts) -> DataFrame:
 
 
 def purchase_time_features(raw: RawExtracts) -> DataFrame:
-    """One row per order with everything known when it was placed."""
-    orders = _distinct_orders(raw).where(F.col("order_purchase_timestamp").isNotNull())
+    """One row per order with everything known when it was placed; time features are null without a purchase time."""
+    orders = _distinct_orders(raw)
     feats = (
         orders.join(order_line_features(raw), "order_id", "left")
         .join(order_customer_features(raw), "customer_id", "left")
@@ -144,7 +145,7 @@ def delivery_days_model(raw: RawExtracts, model_dir: str) -> DataFrame:
     """
     examples = (
         purchase_time_features(raw)
-        .where(F.col("order_delivered_customer_date").isNotNull())
+        .where(F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull())
         .withColumn("label", _days_between("order_purchase_timestamp", "order_delivered_customer_date"))
     )
     examples = _fill_numeric(examples, NUMERIC_AT_PURCHASE).checkpoint(eager=True)
@@ -293,21 +294,24 @@ def category_revenue_forecast(wh: Warehouse, horizon_months: int = 3, history_mo
     """Linear-trend forecast of the next months' revenue per category.
 
     Each category's monthly revenue (without freight, priced lines) over the
-    last ``history_months`` months of the data, missing months counted as 0,
+    last ``history_months`` full months of the data, missing months counted as 0,
     is fitted by least squares from sums (one aggregation per category, no
     model object); the trend is projected ``horizon_months`` ahead and a
-    negative slope flags the category as declining.
+    negative slope flags the category as declining. The last month counts
+    only if the data reaches its last day.
     """
     monthly = (
         wh.fact_orders.where(F.col("price").isNotNull())
         .join(wh.dim_products, "product_key")
         .join(wh.dates(), "date_key")
         .groupBy(F.col("product_category_name_english").alias("category"), (F.col("year") * 12 + F.col("month") - 1).alias("m"))
-        .agg(F.sum("price").cast("double").alias("revenue"))
+        .agg(F.sum("price").cast("double").alias("revenue"), F.max("date_key").alias("last_day"))
     )
-    last = monthly.agg(F.max("m")).first()[0]
+    last, day = monthly.agg(F.max("m"), F.max("last_day")).first()
     if last is None:
         last = 0  # no priced lines: the grid below is empty and so is the forecast
+    elif day % 100 < calendar.monthrange(last // 12, last % 12 + 1)[1]:
+        last -= 1
     first = last - history_months + 1
     grid = monthly.select("category").distinct().select(
         "category", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("m")

@@ -97,9 +97,8 @@ def read_extracts(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> Ra
 def read_csv_extract(spark: SparkSession, path: str, schema: StructType, line_sep: str | None = None) -> DataFrame:
     """Read a headered CSV extract (a file or a folder of files).
 
-    ``line_sep`` names the record separator. Left unset, it is detected; a
-    file whose records end in CR LF should name "\r\n" so line breaks inside
-    quoted text are kept exactly rather than normalised to LF.
+    ``line_sep`` names the record separator. Left unset, it is taken from the
+    end of a header line, so line breaks inside quoted text are kept exactly.
 
     Quoted fields may hold commas, doubled quotes and CR/LF line breaks
     (``multiLine``: each file is then read by one task, so large extracts
@@ -108,7 +107,10 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType, line_se
     become null; then columns are bound by header name and cast. Malformed
     records fail the read.
     """
-    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    if line_sep is None:
+        header = spark.read.option("lineSep", "\n").text(path).first()
+        line_sep = "\r\n" if header and header[0].endswith("\r") else "\n"
+    reader = spark.read.option("lineSep", line_sep)
     text = (
         reader.option("header", True)
         .option("multiLine", True)

@@ -16,6 +16,7 @@ and stops; a scheduler calls it again when more files arrive.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,17 +58,25 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def _complete_result_writer(path: str):
+    """Write each attempt of a batch to its own folder, then record it as finished.
+
+    A batch that runs again after a stop is computed and written again, which
+    also restores its state; readers only see recorded attempts.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{path}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{path}/results/{attempt}")
+        done = batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"))
+        done.write.mode("append").parquet(f"{path}/finished")
 
     return write
 
 
 def latest_complete_result(spark: SparkSession, path: str) -> DataFrame:
     """The result written by the newest batch of a complete-mode job."""
-    results = spark.read.parquet(path)
-    newest = results.agg(F.max("batch_id")).first()[0]
-    return results.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    newest = spark.read.parquet(f"{path}/finished").agg(F.max(F.struct("batch_id", "attempt"))).first()[0]
+    return spark.read.parquet(f"{path}/results/{newest['attempt']}")
 
 
 # -- running order-status counts ---------------------------------------------

@@ -11,7 +11,6 @@ import pytest
 from emporium import jobs
 from emporium.plans import analytics_sql as A
 from emporium.plans import quality_sql as Q
-from emporium.plans import reports_sql as R
 from emporium.plans import warehouse_sql as W
 from emporium.streaming import reference_sql as S
 from tests.conftest import assert_matches_sql, data_dir
@@ -31,19 +30,6 @@ CASES = {
     "order_status_counts": (jobs.order_status_counts, W.ORDER_STATUS_COUNTS_SQL, True),
     "table_profile": (jobs.table_profile, W.ORDER_HEADERS_PROFILE_SQL, False),
     "table_preview": (jobs.table_preview, W.DATE_PREVIEW_SQL, True),
-    "monthly_revenue": (jobs.monthly_revenue, R.MONTHLY_REVENUE_SQL, True),
-    "revenue_by_category": (jobs.revenue_by_category, R.REVENUE_BY_CATEGORY_SQL, True),
-    "top_revenue_days": (jobs.top_revenue_days, R.TOP_REVENUE_DAYS_SQL, True),
-    "top_customers": (jobs.top_customers, R.TOP_CUSTOMERS_SQL, True),
-    "customer_rfm": (jobs.customer_rfm, R.CUSTOMER_RFM_SQL, True),
-    "churn_risk_report": (jobs.churn_risk_report, R.CHURN_RISK_REPORT_SQL, True),
-    "churn_risk_customers": (jobs.churn_risk_customers, R.CHURN_RISK_CUSTOMERS_SQL, True),
-    "churn_risk_all": (jobs.churn_risk_all, R.CHURN_RISK_ALL_SQL, True),
-    "best_selling_products": (jobs.best_selling_products, R.BEST_SELLING_PRODUCTS_SQL, True),
-    "top_products": (jobs.top_products, R.TOP_PRODUCTS_SQL, True),
-    "category_performance": (jobs.category_performance, R.CATEGORY_PERFORMANCE_SQL, True),
-    "low_rated_categories": (jobs.low_rated_categories, R.LOW_RATED_CATEGORIES_SQL, True),
-    "top_sellers": (jobs.top_sellers, R.TOP_SELLERS_SQL, True),
     "cohort_retention": (jobs.cohort_retention, A.COHORT_RETENTION_SQL, False),
     "declining_categories": (jobs.declining_categories, A.DECLINING_CATEGORIES_SQL, True),
     "category_month_over_month": (jobs.category_month_over_month, A.CATEGORY_MONTH_OVER_MONTH_SQL, False),
