@@ -267,6 +267,21 @@ def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.seller_scorecard(session_warehouse(spark, raw_dir), _orders_parsed(spark, raw_dir))
 
 
+def seller_delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.seller_delivery_performance(_orders_parsed(spark, raw_dir), extracts(spark, raw_dir).order_items)
+
+
+def repeat_purchase_interval(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Also stores the distribution of all intervals, as table ``interval_distribution``, in a new work folder."""
+    found = analytics.repeat_purchase_interval(_orders_parsed(spark, raw_dir), extracts(spark, raw_dir).customers)
+    analytics.interval_distribution(found).write.parquet(f"{new_work_dir(spark, 'repeat-purchases')}/interval_distribution")
+    return found
+
+
+def category_price_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.category_price_trend(session_warehouse(spark, raw_dir))
+
+
 def monthly_active_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.monthly_active_buyers(session_warehouse(spark, raw_dir))
 

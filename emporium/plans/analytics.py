@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions import as_of_date, exact_mean, gross, seconds_between, sum_as_double
@@ -82,22 +82,22 @@ def revenue_rollup(wh: Warehouse) -> DataFrame:
     )
 
 
-def category_month_over_month(wh: Warehouse) -> DataFrame:
-    """Monthly revenue per category with the previous calendar month's revenue.
+def _month_before(value: str) -> Column:
+    """``value`` of the same category in the calendar month just before, or null; rows carry ``_idx``."""
+    earlier = Window.partitionBy("category").orderBy("_idx")
+    return F.when(F.lag("_idx").over(earlier) == F.col("_idx") - 1, F.lag(value).over(earlier))
 
-    The previous month is found by an equi-join on (category, month index - 1)
-    rather than a lag, so a gap month yields null instead of an older month.
-    """
-    monthly = (
-        _priced(wh)
-        .join(wh.dim_products, "product_key")
-        .join(wh.dates(), "date_key")
-        .groupBy(F.col("product_category_name_english").alias("category"), "year", "month")
-        .agg(sum_as_double("price").alias("revenue"), F.countDistinct("order_id").alias("total_orders"))
-        .withColumn("_idx", _month_index())
-    )
-    prev = monthly.select("category", (F.col("_idx") + 1).alias("_idx"), F.col("revenue").alias("prev_revenue"))
-    return monthly.join(prev, ["category", "_idx"], "left").select(
+
+def _monthly_categories(wh: Warehouse, *measures: Column) -> DataFrame:
+    rows = _priced(wh).join(wh.dim_products, "product_key").join(wh.dates(), "date_key")
+    monthly = rows.groupBy(F.col("product_category_name_english").alias("category"), "year", "month").agg(*measures)
+    return monthly.withColumn("_idx", _month_index())
+
+
+def category_month_over_month(wh: Warehouse) -> DataFrame:
+    """Monthly revenue per category with the previous calendar month's revenue; null after a gap month."""
+    monthly = _monthly_categories(wh, sum_as_double("price").alias("revenue"), F.countDistinct("order_id").alias("total_orders"))
+    return monthly.withColumn("prev_revenue", _month_before("revenue")).select(
         "category",
         "year",
         "month",
@@ -108,6 +108,66 @@ def category_month_over_month(wh: Warehouse) -> DataFrame:
     )
 
 
+def category_price_trend(wh: Warehouse) -> DataFrame:
+    """Mean line price and lines sold per category and month, each as a ratio to the calendar month before.
+
+    Ratios are null after a month without lines; the price ratio also after a mean price of 0.
+    """
+    monthly = _monthly_categories(wh, F.count(F.lit(1)).alias("lines"), (sum_as_double("price") / F.count(F.lit(1))).alias("avg_price"))
+    before = monthly.withColumns({"_lines": _month_before("lines"), "_price": _month_before("avg_price")})
+    return before.select(
+        "category",
+        "year",
+        "month",
+        "lines",
+        "avg_price",
+        F.when(F.col("_price") != 0, F.col("avg_price") / F.nullif(F.col("_price"), F.lit(0.0))).alias("price_ratio"),
+        (F.col("lines") / F.col("_lines")).alias("lines_ratio"),
+    )
+
+
+def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller and purchase month, lines handed to the carrier and those handed over after their shipping limit.
+
+    ``orders`` has parsed times. Orders without a purchase time are left out; copies of orders and lines count once.
+    """
+    bought = orders.where(F.col("order_purchase_timestamp").isNotNull()).dropDuplicates(["order_id"])
+    lines = items.dropDuplicates(["order_id", "order_item_id"]).select("order_id", "seller_id", "shipping_limit_date")
+    handed = F.col("order_delivered_carrier_date")
+    late = handed > F.to_timestamp_ntz("shipping_limit_date")
+    bought = bought.select("order_id", "order_purchase_timestamp", "order_delivered_carrier_date")
+    counted = lines.join(bought, "order_id").groupBy(
+        "seller_id", F.year("order_purchase_timestamp").alias("year"), F.month("order_purchase_timestamp").alias("month")
+    ).agg(F.count(F.lit(1)).alias("lines"), F.count(handed).alias("handed_over_lines"), F.count_if(late).alias("late_lines"))
+    share = F.when(F.col("handed_over_lines") > 0, F.try_divide("late_lines", "handed_over_lines"))
+    return counted.withColumn("late_share", share)
+
+
+def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Days between the consecutive purchases of every person with two or more, oldest first, and their summary."""
+    bought = orders.where(F.col("order_purchase_timestamp").isNotNull()).dropDuplicates(["order_id"])
+    persons = customers.select("customer_id", "customer_unique_id").distinct()
+    days = bought.select("customer_id", F.to_date("order_purchase_timestamp").alias("day")).join(persons, "customer_id")
+    dates = days.groupBy("customer_unique_id").agg(F.sort_array(F.collect_list("day")).alias("dates"), F.count(F.lit(1)).alias("total_orders"))
+    n = F.size("dates")
+    between = F.zip_with(F.slice("dates", 2, n - 1), F.slice("dates", 1, n - 1), F.date_diff)
+    found = dates.where("total_orders > 1").select("customer_unique_id", "total_orders", between.alias("intervals"))
+    ordered, m = F.sort_array("intervals"), F.size("intervals")
+    middle = F.get(ordered, F.floor((m - 1) / 2).cast("int")) + F.get(ordered, F.floor(m / 2).cast("int"))
+    return found.select(
+        "*",
+        F.array_min("intervals").alias("min_days"),
+        (middle / 2).alias("median_days"),
+        (F.aggregate("intervals", F.lit(0), lambda done, x: done + x) / m).alias("avg_days"),
+        F.array_max("intervals").alias("max_days"),
+    )
+
+
+def interval_distribution(intervals: DataFrame) -> DataFrame:
+    """How many intervals of each length in days occur over all persons."""
+    return intervals.select(F.explode("intervals").alias("days")).groupBy("days").agg(F.count(F.lit(1)).alias("intervals"))
+
+
 def declining_categories(wh: Warehouse, as_of: AsOf = None, window_days: int = 90) -> DataFrame:
     """Categories whose revenue in the latest window fell below the window before it."""
     a = as_of_date(as_of)
