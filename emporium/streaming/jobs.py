@@ -4,10 +4,9 @@ Every job takes the folder (or glob) the files arrive in, a checkpoint folder
 and an output folder. State and progress live in the checkpoint, so a job
 that is stopped and started again resumes after the last committed batch,
 and sinks are exactly-once: the file sink records committed batches in its
-own log, and ``foreachBatch`` writers put each batch's complete result in its
-own ``batch_id=<n>`` folder and skip a folder that already exists, so a
-replayed batch writes nothing twice and nothing is ever deleted; readers
-take the newest batch.
+own log, and ``foreachBatch`` writers put each attempt's complete result in
+its own folder and record it once finished. A replayed batch is computed again,
+nothing is ever deleted, and readers take the newest recorded result.
 
 ``run_until_caught_up`` drives a job with an available-now trigger: it
 processes what has arrived (in batches of ``max_files_per_trigger`` files)
