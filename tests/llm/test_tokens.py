@@ -1,13 +1,16 @@
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from emporium.llm.packing import pack_documents, pack_histogram
 from emporium.llm.repair import Grammar, compress
 from emporium.llm.token_counts import TokenCounter
 from emporium.llm.token_files import Shard, read_token_files, write_token_files
+from emporium.llm.token_ids import WordEncoder
 from emporium.llm.storage import read_file
 from emporium.session import new_work_dir
 from tests.llm.conftest import ODD_TEXTS, documents
@@ -18,6 +21,15 @@ def encoded(tokenizer, texts, end_id):
     return [np.array([*whole.encode(t or "", add_special_tokens=False).ids, end_id], dtype="<u4") for t in texts]
 
 
+def test_words_kept_apart_give_the_ids_of_whole_texts(tokenizer):
+    odd = ["J\u030c İ. ΑΣ. \u0958, क़क़", "<|ENDOFTEXT|> foo<|endoftext|>!! x|> ", "It's DOGS'S dogs' we'LL. 12a3.", "a\u0085b \x1cy e\u0301.", None, ""]
+    rng = random.Random(5)
+    odd += ["".join(rng.choices("aAjJİΣς'.,!|<> \n\u030csStT1\u00a0é日", k=rng.randrange(60))) for _ in range(2000)]
+    ids, bounds = WordEncoder(tokenizer).encode(pa.array(odd), 1)
+    for text, own, a, b in zip(odd, encoded(tokenizer, odd, 1), bounds[:-1], bounds[1:], strict=True):
+        assert ids[a:b].tolist() == own.tolist(), text
+
+
 def test_pieces_cover_every_id_once_and_fill_sequences(spark, tokenizer):
     ids = encoded(tokenizer, ODD_TEXTS, 1)
     rows = pack_documents(documents(spark, ODD_TEXTS), tokenizer).collect()
