@@ -2,9 +2,10 @@
 
 Besides the seven tables, the store keeps an append-only staging area of the
 raw rows the facts are built from (orders, lines, reviews, products and the
-category translation), one partition per delivery. A partition counts only
-once its delivery's snapshot is published, so an interrupted merge leaves no
-trace. Each snapshot also keeps the ten-column product rows with their keys,
+category translation), one partition per delivery. Each snapshot lists the
+deliveries it is built from, and a merge reads only those: interrupted merges
+and earlier first loads leave no trace. A warehouse stored by a full refresh
+takes merges after ``prepare_for_merges``. Each delivery also keeps the ten-column product rows with their keys,
 because products that differ only in columns the dimension drops still get
 distinct keys.
 
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,7 @@ from emporium.sources.store import WarehouseStore
 
 STAGED = ("order_headers", "order_items", "order_reviews", "products", "category_translation")
 PRODUCT_ROWS = "_product_rows"
+DELIVERIES = "_deliveries"
 
 
 def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -70,12 +73,27 @@ def _stage(store: WarehouseStore, snapshot: str, raw: RawExtracts) -> None:
         )
 
 
-def staged(store: WarehouseStore, name: str) -> DataFrame:
-    """Staged rows of one extract from every published delivery."""
-    spark = store.spark
-    published = spark.read.parquet(f"{store.root}/_published").select(F.col("snapshot").alias("_delivery"))
-    rows = spark.read.parquet(f"{store.root}/staging/{name}")
-    return conform(rows.join(published, "_delivery", "left_semi"), RAW_SCHEMAS[name])
+def _record_deliveries(store: WarehouseStore, snapshot: str, delivery: str, earlier: DataFrame | None = None) -> None:
+    """List what ``snapshot`` is built from: the deliveries of its predecessor, if any, and the new one."""
+    rows = store.spark.range(1).select(F.lit(delivery).alias("_delivery"))
+    rows = rows if earlier is None else earlier.unionByName(rows)
+    rows.coalesce(1).write.mode("append").parquet(store.table_path(snapshot, DELIVERIES))
+
+
+def deliveries_of(store: WarehouseStore, snapshot: str) -> DataFrame | None:
+    """The deliveries a snapshot is built from, or None if it was not stored for merging."""
+    try:
+        return store.spark.read.schema("_delivery string").parquet(store.table_path(snapshot, DELIVERIES))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def staged(store: WarehouseStore, name: str, deliveries: DataFrame) -> DataFrame:
+    """Staged rows of one extract from the given deliveries."""
+    rows = store.spark.read.parquet(f"{store.root}/staging/{name}").withColumn("_delivery", F.col("_delivery").cast("string"))
+    return conform(rows.join(deliveries, "_delivery", "left_semi"), RAW_SCHEMAS[name])
 
 
 def _write_and_read(store: WarehouseStore, snapshot: str, name: str, df: DataFrame) -> DataFrame:
@@ -89,6 +107,24 @@ def _write_product_rows(store: WarehouseStore, snapshot: str, keyed: DataFrame)
     return store.spark.read.parquet(path)
 
 
+def prepare_for_merges(raw: RawExtracts, store: WarehouseStore) -> None:
+    """Let deliveries be merged into a warehouse that a full refresh stored.
+
+    ``raw`` are the extracts that the refresh read. Keys follow from the rows,
+    so the product rows get the keys they have in the warehouse. A prepared
+    warehouse is left as it is, and an interrupted call can be repeated.
+    """
+    current = store.current_snapshot()
+    if current is None:
+        raise LookupError(f"no warehouse has been published under {store.root}")
+    if deliveries_of(store, current) is not None:
+        return
+    delivery = store.begin_snapshot()
+    _write_product_rows(store, delivery, with_surrogate_key(product_rows(raw.products, raw.category_translation), "product_key"))
+    _stage(store, delivery, raw)
+    _record_deliveries(store, current, delivery)
+
+
 def initial_load(raw: RawExtracts, store: WarehouseStore) -> str:
     """Load the first delivery: the seven tables, product rows and staging; then publish."""
     snap = store.begin_snapshot()
@@ -125,16 +161,25 @@ def initial_load(raw: RawExtracts, store: WarehouseStore) -> str:
             "staging": lambda: _stage(store, snap, raw),
         }
     )
+    _record_deliveries(store, snap, snap)
     store.publish(snap)
     return snap
 
 
 def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
-    """Merge a follow-up delivery into the current warehouse and publish the result."""
+    """Merge a follow-up delivery into the current warehouse and publish the result.
+
+    An empty store gets a first load. A warehouse stored by a full refresh must
+    have gone through ``prepare_for_merges``.
+    """
     spark = store.spark
     current = store.current_snapshot()
     if current is None:
         return initial_load(raw, store)
+    deliveries = deliveries_of(store, current)
+    if deliveries is None:
+        raise LookupError("the current warehouse comes from a full refresh: call prepare_for_merges with its extracts first")
+    latest = deliveries.agg(F.max("_delivery")).first()[0]
     old = open_warehouse(store, current)
     snap = store.begin_snapshot()
 
@@ -151,11 +196,11 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
 
     def products():
         """Recompute product rows over everything. A row keeps its key, also when its English name arrives late."""
-        old_keyed = spark.read.parquet(store.table_path(current, PRODUCT_ROWS))
+        old_keyed = spark.read.parquet(store.table_path(latest, PRODUCT_ROWS))
         top = _max_key(old_keyed, "product_key")
         rows = product_rows(
-            staged(store, "products").unionByName(raw.products),
-            staged(store, "category_translation").unionByName(raw.category_translation),
+            staged(store, "products", deliveries).unionByName(raw.products),
+            staged(store, "category_translation", deliveries).unionByName(raw.category_translation),
         )
         cols = rows.columns
         source = [c for c in cols if c != "product_category_name_english"]
@@ -186,8 +231,8 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
     date_dim = broadcast_if_small(dims["dates"], DATE_BROADCAST_ROWS)
 
     # facts of touched orders are rebuilt from all staged rows plus this delivery
-    all_orders = staged(store, "order_headers").unionByName(raw.order_headers)
-    all_items = staged(store, "order_items").unionByName(raw.order_items)
+    all_orders = staged(store, "order_headers", deliveries).unionByName(raw.order_headers)
+    all_items = staged(store, "order_items", deliveries).unionByName(raw.order_items)
     touched = _union(
         [
             raw.order_headers.select("order_id"),
@@ -205,7 +250,7 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
         sellers,
         date_dim,
     )
-    seen = staged(store, "order_reviews").distinct()
+    seen = staged(store, "order_reviews", deliveries).distinct()
     fresh = raw.order_reviews.distinct()
     unseen = fresh.join(seen, _null_safe_match(fresh, seen, fresh.columns), "left_anti")
     run_concurrently(
@@ -223,5 +268,6 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
     )
     # staged only now, so the rebuild above read each row of this delivery once
     _stage(store, snap, raw)
+    _record_deliveries(store, snap, snap, deliveries)
     store.publish(snap)
     return snap

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from emporium import jobs
 from emporium.operators.keys import with_surrogate_key
 from emporium.operators.sketches import column_cardinality
-from emporium.plans.incremental import initial_load, merge_delivery
-from emporium.plans.warehouse import open_warehouse
+from emporium.plans.incremental import initial_load, merge_delivery, prepare_for_merges
+from emporium.plans.warehouse import build_warehouse, open_warehouse, refresh_warehouse
 from emporium.sources.extracts import RawExtracts, read_csv_extract, read_extracts
 from emporium.sources.store import WarehouseStore
 from emporium.streaming.jobs import _complete_result_writer, latest_complete_result
@@ -63,6 +64,31 @@ def test_products_keep_their_keys_when_a_translation_arrives_late(spark):
     assert len({r.product_category_name_english for r in after} & names) > len(names) / 2
 
 
+@pytest.mark.parametrize("first", ["loaded twice", "refreshed"])
+def test_a_merge_adds_to_the_current_warehouse_alone(spark, first):
+    tables = read_extracts(spark, data_dir("sf0.001")).tables()
+    early = F.crc32("order_id") % 2 == 0
+    halves = [RawExtracts(**{n: t.where(half) if "order_id" in t.columns else t for n, t in tables.items()}) for half in (early, ~early)]
+    store = WarehouseStore(spark, f"{tempfile.mkdtemp(prefix='run-')}/warehouse")
+    if first == "refreshed":
+        refresh_warehouse(halves[0], store)
+        with pytest.raises(LookupError):
+            merge_delivery(halves[1], store)
+        prepare_for_merges(halves[0], store)
+        prepare_for_merges(halves[0], store)
+    else:
+        initial_load(halves[0], store)
+        initial_load(halves[0], store)
+    before = {tuple(r) for r in open_warehouse(store).dim_products.collect()}
+    merge_delivery(halves[1], store)
+    merged, full = open_warehouse(store), build_warehouse(RawExtracts(**tables))
+    assert {tuple(r) for r in merged.dim_products.collect()} == before
+    for name in ("fact_orders", "fact_payments", "fact_reviews"):
+        columns = [c for c in getattr(full, name).columns if not c.endswith("_key")]
+        got, want = getattr(merged, name).select(columns), getattr(full, name).select(columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+
+
 def test_every_reviewed_order_is_scored_without_a_purchase_time(spark):
     folder = data_dir("odd")
     raw = read_extracts(spark, folder)
