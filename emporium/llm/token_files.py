@@ -128,5 +128,6 @@ def _read(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
 
 def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
     """Decode all shards. Returns per document doc_id, start (ids of all documents before it), n_tokens and ids_crc32."""
-    spread = shards.repartition("file")
+    #: Shards are rows of a few bytes here, which Spark would join into one task unless told their number.
+    spread = shards.repartition(max(1, shards.count()), "file")
     return spread.mapInArrow(lambda batches: _read(batches, folder), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
