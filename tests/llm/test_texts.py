@@ -59,6 +59,15 @@ def test_toxicity_on_held_out_texts_and_exchanged_groups(spark):
     assert {r.score for r in score_toxicity(documents(spark, [None, "x"]), untaught).collect()} == {0.5}
 
 
+def test_toxicity_of_rare_forms_of_one_word(spark):
+    """The stem and its endings are made up; no full word stands in more than a few texts."""
+    forms = lambda i: " ".join(f"drüx{w}" for w in prose(1000 + i, 2 if i % 4 == 0 else 0).split())
+    texts = [f"{prose(i, 40)} {forms(i)} {prose(500 + i, 10)}" for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id bigint, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(documents(spark, texts), train_toxicity(documents(spark, texts), labels)).collect()}
+    assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(300, 400))
+
+
 def test_passages_are_found_inside_other_text(spark):
     passage = prose(77, 60)
     texts = [*ODD_TEXTS[:7], f"{prose(20, 45)} {passage} {prose(21, 33)}", f"{prose(22, 10)}\n{passage}", prose(23, 100)]
