@@ -77,6 +77,18 @@ def test_passages_are_found_inside_other_text(spark):
     assert repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_every_part_of_a_repeated_text_stays_once(spark):
+    first, second = prose(80, 60), prose(81, 60)
+    texts = [first, f"{first} {second}", f"{first} {second}"]
+    removed, kept = repeated_passages(documents(spark, texts)).where("removed").collect(), []
+    for i, text in enumerate(texts):
+        gone = [r for r in removed if r.doc_id == i]
+        kept += "".join(" " if any(r.start <= at < r.end for r in gone) else c for at, c in enumerate(text)).split()
+    counts = Counter(kept)
+    assert all(counts[word] >= 1 for word in f"{first} {second}".split())
+    assert len(kept) < 120 + 40
+
+
 def test_archive_gives_back_pages_and_refers_copies_to_the_first(spark):
     long = "<p>é</p>" * 20
     pages = [(3, "http://www.b.example/x?y=1#z", long), (1, "https://a.example", long), (2, None, ""), (4, "http://u@a.example:80/\n", None), (5, "not a url", "short"), (6, "http://www.b.example/x?y=1", "short"), (None, "http://c.example", long)]
