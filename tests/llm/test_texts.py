@@ -89,6 +89,12 @@ def test_every_part_of_a_repeated_text_stays_once(spark):
     assert len(kept) < 120 + 40
 
 
+def test_wide_gaps_do_not_split_passages(spark):
+    passage = " \n\t  ".join(prose(90, 60).split())
+    rows = repeated_passages(documents(spark, [f"{prose(91, 30)} {passage}", f"{prose(92, 30)} {passage}"])).collect()
+    assert len(rows) == 2 and all(r.n_words >= 40 for r in rows)
+
+
 def test_archive_gives_back_pages_and_refers_copies_to_the_first(spark):
     long = "<p>é</p>" * 20
     pages = [(3, "http://www.b.example/x?y=1#z", long), (1, "https://a.example", long), (2, None, ""), (4, "http://u@a.example:80/\n", None), (5, "not a url", "short"), (6, "http://www.b.example/x?y=1", "short"), (None, "http://c.example", long)]
