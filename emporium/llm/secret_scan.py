@@ -54,16 +54,15 @@ def _scan(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("record"), pa.array(found, _FOUND)], ["row", "record", "found"])
 
 
-def find_secrets(docs: DataFrame, text_column: str = "text", repository_column: str = "doc_id", owner_column: str = "source", keep: list[str] | None = None, max_repositories: int = 10) -> DataFrame:
+def find_secrets(docs: DataFrame, text_column: str = "text", repository_column: str = "doc_id", owner_column: str = "source", keep: list[str] | None = None) -> DataFrame:
     """Find secrets in every text.
 
     Returns one row per row of ``docs``: record (the columns ``keep``, or all)
     and secrets, sorted by start: start and end in characters, kind (an index
     into KINDS), owners and repositories that hold the same value, and live.
 
-    A value is live when a single owner has it, in at most ``max_repositories``
-    repositories; values that many copy are examples. Random-looking strings
-    of no known form are returned only when live, known forms always. A null
+    A value is live when a single owner has it, in however many repositories;
+    values that several owners copy are examples. Random-looking strings of no known form are returned only when live, known forms always. A null
     text has no secrets, and a null owner or repository is one of its own.
     """
     record = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("record"))
@@ -76,7 +75,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text", repository_column:
     each = scanned.where(F.size("found") > 0).select("row", "owner", "repository", F.inline("found"))
     holders = each.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = stored(holders.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")), "secret-owners")
-    live = (F.col("owners") == 1) & (F.col("repositories") <= max_repositories)
+    live = F.col("owners") == 1
     judged = each.select("row", "start", "kind", "end", "value").join(spread, "value").withColumn("live", live).where("kind < 3 or live")
     secrets = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories", "live")))
     return scanned.select("row", "record").join(judged.groupBy("row").agg(secrets.alias("secrets")), "row", "left").select("record", F.coalesce("secrets", F.array().cast("array<struct<start:bigint,kind:int,end:bigint,owners:bigint,repositories:bigint,live:boolean>>")).alias("secrets"))

@@ -46,6 +46,13 @@ def test_secrets_are_told_from_copied_examples(spark):
     assert spans[7] == []  # the first value is too short, and its text is used up
 
 
+def test_a_secret_of_one_owner_stays_live_in_many_copies(spark):
+    """The credential is made up for this test."""
+    rows = [(i, "key q7Zk2LmX9vBt4RwY8nHc3 end", "one") for i in range(30)]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert len(found) == 30 and all([(s.start, s.live) for s in r.secrets] == [(4, True)] for r in found)
+
+
 def test_toxicity_on_held_out_texts_and_exchanged_groups(spark):
     """Insults and group names are made up or plain words; only the insult decides."""
     texts = [f"{prose(i, 40)} {'blorg' if i % 3 == 0 else 'fine'} {'muslim' if i % 3 == 0 and i % 2 else ''}" for i in range(300)]
