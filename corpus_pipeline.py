@@ -36,9 +36,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; texts without words stay."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("id = component").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates, the one with the smallest id; texts without words stay.
+
+    Rows are told apart by a key of their own, as ids may be null or repeated.
+    A row without an id is kept only where no row of its group has one.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("record")), "keyed-documents")
+    groups = near_duplicate_groups(rows.select("row", "record.text"), id_column="row").select(F.col("id").alias("row"), "component")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = rows.select("row", "record.doc_id").join(groups, "row").groupBy("component").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("record.*")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
