@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.decontamination import find_phrases
+from emporium.llm.language_id import predict_languages, train_languages
 from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.packing import pack_documents
 from emporium.llm.quality import judge_quality
 from emporium.llm.repeated_passages import repeated_passages
 from emporium.llm.secret_scan import KINDS, find_secrets
+from emporium.llm.source_divergence import source_divergence
+from emporium.llm.token_alignment import align_tokens
 from emporium.llm.token_counts import count_tokens, piece_scores
 from emporium.llm.token_files import read_token_files, write_token_files
 from emporium.llm.token_ids import read_tokenizer
@@ -103,3 +106,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word shares of the sources of each language lie apart, and each source's most typical words."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece vocabulary line up in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return align_tokens(_table(spark, folder, "documents"), read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), pieces)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from a model that never saw a fifth of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = predict_languages(docs, train_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

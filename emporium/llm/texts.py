@@ -22,6 +22,8 @@ SPACED = (_BYTES != 0x20) & ~((_BYTES >= 0x09) & (_BYTES <= 0x0D))
 ALPHANUMERIC = (
     ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES >= 0x41) & (_BYTES <= 0x5A)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | (_BYTES >= 0x80)
 )
+#: Bytes of words of letters alone; every non-ASCII character counts as a letter.
+LETTERS = ALPHANUMERIC & ~((_BYTES >= 0x30) & (_BYTES <= 0x39))
 
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES)
 _BYTE_VALUES = np.random.default_rng(20180917).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
