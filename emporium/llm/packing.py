@@ -16,6 +16,8 @@ from emporium.llm.texts import slices
 from emporium.llm.token_ids import shared_encoder
 
 RANK_ROWS = 1_000_000
+#: Text encoded at a time and words remembered, so that a worker stays near 300 MB.
+ENCODED_BYTES, WORDS_KEPT = 1 << 20, 250_000
 
 
 def pack_histogram(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
@@ -79,9 +81,9 @@ class Slots:
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoder = shared_encoder(tokenizer)
+    encoder = shared_encoder(tokenizer, WORDS_KEPT)
     for batch in batches:
-        for part, texts in slices(batch, batch.column("text")):
+        for part, texts in slices(batch, batch.column("text"), ENCODED_BYTES):
             ids, bounds = encoder.encode(texts, end_id)
             sizes = np.diff(bounds)
             parts = -(-sizes // capacity)

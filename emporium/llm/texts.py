@@ -28,8 +28,16 @@ LETTERS = ALPHANUMERIC & ~((_BYTES >= 0x30) & (_BYTES <= 0x39))
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES)
 _BYTE_VALUES = np.random.default_rng(20180917).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 2**64)
-_powers: dict[int, np.ndarray] = {}
+HASHED_AT_ONCE = 1 << 16
+
+
+def _powers_of(base: int) -> np.ndarray:
+    powers = np.full(HASHED_AT_ONCE + 1, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+_POWERS, _INVERSE_POWERS = _powers_of(_BASE), _powers_of(pow(_BASE, -1, 2**64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -39,17 +47,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_of(base: int, n: int) -> np.ndarray:
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        known = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-        known[0] = 1
-        np.multiply.accumulate(known, out=known)
-        if len(known) <= 4 * SLICE_BYTES:
-            _powers[base] = known
-    return known
-
-
 @dataclass
 class Words:
     """The words of several texts: word i is data[starts[i]:ends[i]], text k has words first[k] to first[k + 1]."""
@@ -64,13 +61,29 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def _sums(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The polynomials of the byte runs starts[i] to ends[i], which lie in order within HASHED_AT_ONCE bytes."""
+        data = self.data[starts[0] : ends[-1]]
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * _POWERS[: len(data)], out=sums[1:])
+        starts, ends = starts - starts[0], ends - starts[0]
+        return (sums[ends] - sums[starts]) * _INVERSE_POWERS[starts]
+
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, with A-Z and a-z equal."""
-        n = len(self.data)
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.multiply(_BYTE_VALUES[self.data], _powers_of(_BASE, n + 1)[:n], out=sums[1:])
-        np.cumsum(sums, out=sums)
-        return mix((sums[self.ends] - sums[self.starts]) * _powers_of(_BASE_INVERSE, n + 1)[self.starts])
+        """A 64-bit hash of each word, with A-Z and a-z equal. Needs little memory besides, however long a word is."""
+        out = np.zeros(len(self.starts), dtype=np.uint64)
+        turns = np.flatnonzero(self.starts[1:] < self.starts[:-1]) + 1  # words may be listed in several passes over the text
+        for i, last in zip([0, *turns.tolist()], [*turns.tolist(), len(out)], strict=True):
+            while i < last:
+                start, end = int(self.starts[i]), int(self.ends[i])
+                j = i + max(1, int(np.searchsorted(self.ends[i:last], start + HASHED_AT_ONCE, side="right")))
+                if end - start <= HASHED_AT_ONCE:
+                    out[i:j] = self._sums(self.starts[i:j], self.ends[i:j])
+                else:
+                    for at in reversed(range(start, end, HASHED_AT_ONCE)):
+                        out[i : i + 1] = out[i : i + 1] * _POWERS[-1] + self._sums(np.array([at]), np.array([min(end, at + HASHED_AT_ONCE)]))
+                i = j
+        return mix(out)
 
     def characters_before(self) -> np.ndarray:
         """For each byte position, the characters of all texts before it."""
@@ -98,14 +111,14 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def slices(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut a batch so that each part holds about SLICE_BYTES of text, or one longer text."""
+def slices(batch: pa.RecordBatch, texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut a batch so that each part holds at most ``most_bytes`` of text, or one longer text."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(sizes)
     start = 0
     while start < len(sizes):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + most_bytes, side="right")))
         yield batch.slice(start, stop - start), texts.slice(start, stop - start)
         start = stop
 

@@ -24,10 +24,12 @@ class WordEncoder:
 
     Such a tokenizer gives a text the ids of its words one after another, so
     ids are kept per word, and punctuation at a word's end is a word of its
-    own. At most WORDS_KEPT words are kept, then the memory starts anew.
+    own. At most ``words_kept`` words are kept, about 200 bytes each, then the
+    memory starts anew.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, words_kept: int = WORDS_KEPT):
+        self.words_kept = words_kept
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -77,7 +79,7 @@ class WordEncoder:
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [word for word in words if word not in self.places]
-        if len(self.places) + len(new) > WORDS_KEPT:
+        if len(self.places) + len(new) > self.words_kept:
             self.forget()
             new = words
         if new:
@@ -95,9 +97,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(tokenizer: str) -> WordEncoder:
+def shared_encoder(tokenizer: str, words_kept: int = WORDS_KEPT) -> WordEncoder:
     """The encoder of this worker process; later tasks find the words that earlier ones met."""
-    return WordEncoder(tokenizer)
+    return WordEncoder(tokenizer, words_kept)
 
 
 def read_tokenizer(path: str) -> str:
