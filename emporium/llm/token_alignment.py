@@ -1,18 +1,21 @@
 """Which tokens of two tokenizers stand for the same bytes of a text.
 
-Both tokenizers read the whole text. Where tokens of both end before a token
-of each that opens with a blank, the text is split into windows, mostly single
-words. The same two id sequences always align alike, so each distinct window is
-aligned once.
+Neither tokenizer joins a word with the blank after it, so a text's tokens are
+those of its words, each with the blank before it. Where tokens of both end
+before a token of each that opens with a blank, the text is split into windows
+of token ids, mostly single words. The same ids always align alike, so each
+distinct window is read and aligned once.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +27,10 @@ from tokenizers import Tokenizer
 
 from emporium.llm.near_duplicates import lists
 from emporium.llm.storage import stored
-from emporium.llm.texts import expand, mix, slices
+from emporium.llm.texts import expand, slices
 
-WINDOWS_KEPT = 200_000
+#: Distinct words that a worker remembers, about 200 bytes each, and words that it reads at once.
+WORDS_KEPT, WORDS_AT_ONCE = 400_000, 1000
 BLANK = 0x20
 
 
@@ -46,9 +50,6 @@ class Vocabulary:
     def spell(self, ids: np.ndarray) -> np.ndarray:
         return self.data[expand(self.starts[ids], self.sizes[ids])]
 
-    def opens_with_blank(self, ids: np.ndarray) -> np.ndarray:
-        return (self.sizes[ids] > 0) & (self.data[np.minimum(self.starts[ids], len(self.data) - 1)] == BLANK)
-
 
 def byte_characters() -> dict[str, int]:
     """The characters that stand for bytes in byte-level vocabularies: visible ones for themselves, the others from U+0100 on."""
@@ -57,6 +58,34 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+class TokenStore:
+    """The token ids of many words, laid end to end."""
+
+    def __init__(self):
+        self.ids, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def add(self, ids: list[np.ndarray], counts: list[np.ndarray]) -> None:
+        self.ids = np.concatenate([self.ids, *ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
+
+    def take(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at these places and their number in each word."""
+        counts = self.ends[places + 1] - self.ends[places]
+        return self.ids[expand(self.ends[places], counts)], counts
+
+
+@dataclass
+class Alignments:
+    """Aligned words: for each its tokens under A and B, groups, their digits, and linked id pairs (A's id in the upper half), laid end to end."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    spelled: list[bytes]
+    n_pairs: np.ndarray
+    pairs: np.ndarray
+
+
 class Aligner:
     """Aligns the tokens of a byte-level tokenizer (A) with those of a sentencepiece model (B)."""
 
@@ -70,65 +99,99 @@ class Aligner:
         self.spelled_a = Vocabulary.of([spelled(names.get(i, "")) for i in range(max(names, default=-1) + 1)])
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("\u2581", " ").encode()
         self.spelled_b = Vocabulary.of([piece(i) for i in range(self.b.vocab_size())])
-        self.known: dict[tuple[bytes, bytes], tuple[str, int, np.ndarray]] = {}
-
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """The ids of each text under A and B, both empty for an empty text or one that either cannot spell exactly."""
-        own = [np.array(e.ids, dtype=np.int64) for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
-        other = [np.array(ids, dtype=np.int64) for ids in self.b.encode(texts, num_threads=1)]
-        none = np.zeros(0, dtype=np.int64)
-        for i, text in enumerate(texts):
-            due = f" {text}".encode()
-            if not text or self.spelled_a.spell(own[i]).tobytes() != due or self.spelled_b.spell(other[i]).tobytes() != due:
-                own[i] = other[i] = none
-        return own, other
-
-    def align_window(self, a: np.ndarray, b: np.ndarray) -> tuple[str, int, np.ndarray]:
-        """Group the tokens between the offsets where both end: the groups spelled out, their number, and all linked id pairs."""
-        end_a, end_b = np.cumsum(self.spelled_a.sizes[a]), np.cumsum(self.spelled_b.sizes[b])
-        shared = np.intersect1d(end_a, end_b)
-        cut_a, cut_b = np.searchsorted(end_a, shared, side="right"), np.searchsorted(end_b, shared, side="right")
-        groups, pairs, i, j = [], [], 0, 0
-        for to_a, to_b in zip(cut_a.tolist(), cut_b.tolist(), strict=True):
-            own, other = a[i:to_a], b[j:to_b]
-            groups.append(f"{','.join(map(str, own.tolist()))}|{','.join(map(str, other.tolist()))}")
-            pairs.append(((own[:, None] << 32) | other).ravel())
-            i, j = to_a, to_b
-        return ";".join(groups), len(groups), np.concatenate(pairs)
-
-    def windows(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where windows begin among the tokens of texts laid end to end: at shared ends before two tokens with a blank."""
-        start_a, start_b = np.cumsum(self.spelled_a.sizes[a]) - self.spelled_a.sizes[a], np.cumsum(self.spelled_b.sizes[b]) - self.spelled_b.sizes[b]
-        marked_a, marked_b = np.flatnonzero(self.spelled_a.opens_with_blank(a)), np.flatnonzero(self.spelled_b.opens_with_blank(b))
-        _, i, j = np.intersect1d(start_a[marked_a], start_b[marked_b], assume_unique=True, return_indices=True)
-        return marked_a[i], marked_b[j]
-
-    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[str, int, np.ndarray]]]:
-        """Where windows begin under A, which distinct window each is, and the alignments of the distinct windows.
-
-        Every text starts with a blank, so a window never reaches into the next text.
+        self.digits = Vocabulary.of([b"%d," % i for i in range(max(len(self.spelled_a.sizes), len(self.spelled_b.sizes)))])
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.of_a, self.of_b = TokenStore(), TokenStore()
+
+    def _read(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of words, each with the blank before it, under A and B, and their number in each word.
+
+        The words are read as one text. Both tokenizers must spell it byte for
+        byte and end a token with every word; otherwise the words are read
+        alone, and one that still cannot be spelled gets no tokens.
+        """
+        text = "".join(words)
+        ends = np.cumsum([len(word.encode()) for word in words])
+        a = np.array(self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int64)
+        b = np.array(self.b.encode(text[1:]) or [self.b.piece_to_id("\u2581")], dtype=np.int64)
+        out = []
+        for ids, vocabulary in ((a, self.spelled_a), (b, self.spelled_b)):
+            token_ends = np.cumsum(vocabulary.sizes[ids])
+            last = np.searchsorted(token_ends, ends)
+            if vocabulary.spell(ids).tobytes() != text.encode() or (token_ends[last] != ends).any():
+                none = np.zeros(0, np.int64), np.zeros(1, np.int64)
+                alone = [self._read([word]) for word in words] if len(words) > 1 else [[none, none]]
+                return [(np.concatenate([w[side][0] for w in alone]), np.concatenate([w[side][1] for w in alone])) for side in (0, 1)]
+            out.append((ids, np.diff(last + 1, prepend=0)))
+        return out
+
+    def learn(self, words: list[str]) -> None:
+        joined = [word for word in words if ENDS_WORD.search(word)]
+        alone = [word for word in words if not ENDS_WORD.search(word)]
+        read = [self._read(group) for group in [joined[i : i + WORDS_AT_ONCE] for i in range(0, len(joined), WORDS_AT_ONCE)] + [[word] for word in alone]]
+        self.places.update(zip(joined + alone, range(len(self.places), len(self.places) + len(words)), strict=True))
+        for store, found in ((self.of_a, [r[0] for r in read]), (self.of_b, [r[1] for r in read])):
+            store.add([ids for ids, _ in found], [counts for _, counts in found])
+
+    def align_words(self, places: np.ndarray) -> Alignments:
+        """Cut the tokens of words into groups between the offsets where tokens of both end, and link all A and B tokens of a group."""
+        (a, n_a), (b, n_b) = self.of_a.take(places), self.of_b.take(places)
+        word_of = np.repeat(np.arange(len(places)), n_a)
+        _, last_a, last_b = np.intersect1d(np.cumsum(self.spelled_a.sizes[a]), np.cumsum(self.spelled_b.sizes[b]), assume_unique=True, return_indices=True)
+        in_a, in_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        group_a, group_b = np.repeat(np.arange(len(in_a)), in_a), np.repeat(np.arange(len(in_b)), in_b)
+        met = in_b[group_a]
+        pairs = np.repeat(a, met) << 32 | b[expand((last_b + 1 - in_b)[group_a], met)]
+
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        ids, ending = np.concatenate([a, b])[order], np.full(len(a) + len(b), ord(","), dtype=np.uint8)
+        ending[last_a], ending[len(a) + last_b] = ord("|"), ord(";")
+        digits = self.digits.spell(ids)
+        token_ends = np.cumsum(self.digits.sizes[ids])
+        digits[token_ends - 1] = ending[order]
+        ends = np.concatenate([[0], token_ends])[np.cumsum(n_a + n_b)].tolist()
+        digits = digits.tobytes()
+        total = lambda of, weights=None: np.bincount(of, weights=weights, minlength=len(places)).astype(np.int64)
+        return Alignments(n_a, n_b, total(word_of[last_a]), [digits[i:j] for i, j in pairwise([0, *ends])], total(word_of, met), pairs)
+
+    def align(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Alignments]:
+        """The words of all texts, none of them empty: their texts, which distinct word each is, and the distinct words aligned.
+
+        Texts that a tokenizer cannot spell have no words here.
         """
-        begin_a, begin_b = self.windows(a, b)
-        key = mix(_run_hashes(a, begin_a) ^ mix(_run_hashes(b, begin_b)))
-        _, first, which = np.unique(key, return_index=True, return_inverse=True)
-        end_a, end_b = np.append(begin_a[1:], len(a)), np.append(begin_b[1:], len(b))
-        if len(self.known) + len(first) > WINDOWS_KEPT:
-            self.known.clear()
-        found = []
-        for i in first.tolist():
-            own, other = a[begin_a[i] : end_a[i]], b[begin_b[i] : end_b[i]]
-            ids = own.tobytes(), other.tobytes()
-            if ids not in self.known:
-                self.known[ids] = self.align_window(own, other)
-            found.append(self.known[ids])
-        return begin_a, which, found
-
-
-def _run_hashes(ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """A hash of each run of ids, from one beginning to the next."""
-    place = np.arange(len(ids)) - np.repeat(begin, np.diff(np.append(begin, len(ids))))
-    values = mix(ids.astype(np.uint64) + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-    return np.add.reduceat(values, begin) if len(begin) else values
+        texts = pc.binary_join_element_wise(pa.scalar(" "), texts, "").cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        offsets, data = np.frombuffer(offsets, dtype=np.int64)[: len(texts) + 1], np.frombuffer(data, dtype=np.uint8)
+        starts = np.union1d(word_starts(data), offsets[:-1])
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(np.append(starts, offsets[-1])), texts.buffers()[2]]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        new = [word for word in distinct if word not in self.places]
+        if len(self.places) + len(new) > WORDS_KEPT:
+            self.forget()
+            new = distinct
+        if new:
+            self.learn(new)
+        found = self.align_words(np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct)))
+        which, text_of = words.indices.to_numpy(), np.searchsorted(offsets, starts, side="right") - 1
+        unread = (found.n_a == 0)[which]
+        whole = np.bincount(text_of[unread], minlength=len(texts))[text_of] == 0
+        return text_of[whole], which[whole], found
+
+
+#: Ends in a character that is no white space in any tokenizer, neither of ASCII nor of the spaces from U+0085 to U+3000.
+ENDS_WORD = re.compile("[!-~\u00c0-\u07ff\u4000-\ud7ff]\\Z")
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Offsets of the blanks that follow a character as in ENDS_WORD."""
+    at = np.flatnonzero(data == BLANK)
+    before = lambda n: np.where(at >= n, data[np.maximum(at - n, 0)], 0)
+    last, second, third = before(1), before(2), before(3)
+    two, three = (second >= 0xC3) & (second < 0xE0), (third >= 0xE4) & (third < 0xEE) & (second >= 0x80) & (last >= 0x80)
+    return at[((last > BLANK) & (last < 0x7F)) | two | three]
 
 
 @lru_cache(maxsize=1)
@@ -142,24 +205,20 @@ def _alignments(batches: Iterable[pa.RecordBatch], byte_level: str, pieces: byte
     aligner = _shared_aligner(byte_level, pieces)
     for batch in batches:
         for part, texts in slices(batch, batch.column("text")):
-            own, other = aligner.encode(pc.fill_null(texts, "").to_pylist())
-            n_a, n_b = (np.array([len(ids) for ids in found]) for found in (own, other))
-            begin, which, found = aligner.align(np.concatenate(own), np.concatenate(other))
-            text_of = np.searchsorted(np.cumsum(n_a), begin, side="right")
-            spelled, groups = [w[0] for w in found], np.array([w[1] for w in found], dtype=np.int64)
-            bounds = np.searchsorted(text_of, np.arange(len(texts) + 1))
-            names = which.tolist()
-            digests = [hashlib.sha256(";".join([spelled[w] for w in names[a:b]]).encode()).hexdigest() if b > a else "" for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-
-            sizes = np.array([len(w[2]) for w in found], dtype=np.int64)
-            pairs, pair = np.unique(np.concatenate([np.zeros(0, np.int64), *(w[2] for w in found)]), return_inverse=True)
-            links = pair[expand((np.cumsum(sizes) - sizes)[which], sizes[which])]
-            held, times = np.unique(np.repeat(text_of, sizes[which]) * max(1, len(pairs)) + links, return_counts=True)
+            filled = pc.fill_null(pc.not_equal(texts, ""), False)
+            text_of, which, words = aligner.align(texts.filter(filled))
+            text_of = np.flatnonzero(filled.to_numpy(zero_copy_only=False))[text_of]
+            names, bounds = which.tolist(), np.searchsorted(text_of, np.arange(len(texts) + 1)).tolist()
+            digests = [hashlib.sha256(b"".join([words.spelled[w] for w in names[a:b]])[:-1]).hexdigest() if b > a else "" for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+            pairs, pair = np.unique(words.pairs, return_inverse=True)
+            links = pair[expand((np.cumsum(words.n_pairs) - words.n_pairs)[which], words.n_pairs[which])]
+            held, times = np.unique(np.repeat(text_of, words.n_pairs[which]) * max(1, len(pairs)) + links, return_counts=True)
             holder, pair = held // max(1, len(pairs)), held % max(1, len(pairs))
             per_text = np.bincount(holder, minlength=len(texts))
-            add = lambda where, values: np.bincount(where, weights=values, minlength=len(texts)).astype(np.int64)
+            counts = [np.bincount(text_of, weights=of_word[which], minlength=len(texts)).astype(np.int64) for of_word in (words.n_a, words.n_b, words.n_groups, words.n_pairs)]
             rows = pa.StructArray.from_arrays(
-                [part.column("doc_id"), *map(pa.array, (n_a, n_b, add(text_of, groups[which]), add(holder, times), digests)), lists(pair, per_text), lists(times, per_text)],
+                [part.column("doc_id"), *map(pa.array, (*counts, digests)), lists(pair, per_text), lists(times, per_text)],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"],
             )
             whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
