@@ -21,13 +21,14 @@ from emporium.operators.profiling import table_preview as _table_preview
 from emporium.operators.profiling import table_profile as _table_profile
 from emporium.operators.profiling import value_counts
 from emporium.operators.pairs import pair_counts
-from emporium.plans import analytics, approximate, cleaning, geo, models, quality, recommendations, reports
+from emporium.plans import analytics, approximate, basket_recommendations, cleaning, city_names, geo, models, quality, recommendations, reports, review_words
+from emporium.plans.dashboard import refresh_dashboard
 from emporium.plans.warehouse import Warehouse, open_warehouse, refresh_warehouse
 from emporium.schemas import ORDER_ITEMS
 from emporium.streaming import jobs as streaming
 from emporium.session import new_work_dir, run_concurrently, shared_dir
 from emporium.sources.extracts import RawExtracts, read_extracts
-from emporium.sources.store import WarehouseStore
+from emporium.sources.store import SnapshotStore, WarehouseStore
 
 _LOCK = threading.Lock()
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
@@ -226,6 +227,18 @@ def recommendations_entry(spark: SparkSession, raw_dir: str) -> DataFrame:
     return recommendations.recommendations_report(session_warehouse(spark, raw_dir))
 
 
+def personal_product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = extracts(spark, raw_dir)
+    bought = basket_recommendations.purchased_products(raw.order_headers, raw.order_items, raw.customers)
+    return basket_recommendations.personal_product_recommendations(bought, product_pair_counts(spark, raw_dir))
+
+
+def dashboard_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reload the warehouse, store the twelve report tables and count their rows."""
+    work = new_work_dir(spark, "dashboard")
+    return refresh_dashboard(extracts(spark, raw_dir), WarehouseStore(spark, f"{work}/warehouse"), SnapshotStore(spark, f"{work}/reports"))
+
+
 # -- analytics ----------------------------------------------------------------
 def _orders_parsed(spark: SparkSession, raw_dir: str) -> DataFrame:
     return cleaning.parse_order_timestamps(extracts(spark, raw_dir).order_headers)
@@ -339,7 +352,24 @@ def product_pair_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def low_review_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return review_words.low_review_words(session_warehouse(spark, raw_dir), extracts(spark, raw_dir).order_reviews)
+
+
 # -- geography ------------------------------------------------------------------
+def standard_city_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The standard name of every spelling; the three extracts are also stored with standard names in a new work folder."""
+    raw, work = extracts(spark, raw_dir), new_work_dir(spark, "standard-cities")
+    places = {"customers": "customer", "sellers": "seller", "geolocation": "geolocation"}
+    tables = {name: getattr(raw, name) for name in places}
+    columns = {name: (f"{prefix}_city", f"{prefix}_state") for name, prefix in places.items()}
+    found = city_names.standard_city_names([t.select(t[columns[n][0]].alias("city"), t[columns[n][1]].alias("state")) for n, t in tables.items()])
+    found.write.parquet(f"{work}/names")
+    names = spark.read.parquet(f"{work}/names")
+    run_concurrently({n: (lambda n=n, t=t: city_names.with_standard_city(t, *columns[n], names).write.parquet(f"{work}/{n}")) for n, t in tables.items()})
+    return names
+
+
 def zip_prefix_centroids(spark: SparkSession, raw_dir: str) -> DataFrame:
     return geo.zip_prefix_centroids(extracts(spark, raw_dir).geolocation)
 

@@ -406,16 +406,16 @@ def seller_scorecard(wh: Warehouse, orders_parsed: DataFrame) -> DataFrame:
     )
 
 
+def order_categories(wh: Warehouse) -> DataFrame:
+    """The distinct English categories of each order's priced lines (order_id, category)."""
+    lines = _priced(wh).join(wh.dim_products, "product_key")
+    return lines.select("order_id", F.col("product_category_name_english").alias("category")).distinct()
+
+
 def review_score_distribution(wh: Warehouse, reviews: DataFrame) -> DataFrame:
     """How often each score is given per English category (a review counts once per category)."""
-    order_categories = (
-        _priced(wh)
-        .join(wh.dim_products, "product_key")
-        .select("order_id", F.col("product_category_name_english").alias("category"))
-        .distinct()
-    )
     scored = drop_duplicate_rows(reviews).where(F.col("review_score").isNotNull()).select("order_id", "review_score")
-    counts = scored.join(order_categories, "order_id").groupBy("category", "review_score").agg(
+    counts = scored.join(order_categories(wh), "order_id").groupBy("category", "review_score").agg(
         F.count(F.lit(1)).alias("reviews")
     )
     per_category = Window.partitionBy("category")

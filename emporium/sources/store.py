@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,8 @@ from pyspark.errors import AnalysisException
 from emporium.schemas import WAREHOUSE_SCHEMAS
 
 
-class WarehouseStore:
-    """Snapshot-versioned Parquet tables under one root folder."""
+class SnapshotStore:
+    """Sets of Parquet tables under one root folder, each set published as a whole."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -40,11 +42,6 @@ class WarehouseStore:
     def table_path(self, snapshot: str, name: str) -> str:
         return f"{self.root}/snapshots/{snapshot}/{name}"
 
-    def write_table(self, snapshot: str, name: str, df: DataFrame) -> None:
-        """Write one table of an unpublished snapshot, conformed to its schema."""
-        conformed = _conform_to_warehouse(df, name)
-        conformed.write.parquet(self.table_path(snapshot, name))
-
     def publish(self, snapshot: str) -> None:
         """Make ``snapshot`` the current warehouse (one small atomic append)."""
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -62,12 +59,37 @@ class WarehouseStore:
         row = published.orderBy(F.desc("published_at"), F.desc("snapshot")).select("snapshot").first()
         return None if row is None else row[0]
 
+    def published_snapshot(self) -> str:
+        """The newest published snapshot id; fails for an empty store."""
+        snap = self.current_snapshot()
+        if snap is None:
+            raise LookupError(f"nothing has been published under {self.root}")
+        return snap
+
+    def count_rows(self, names: Iterable[str], snapshot: str | None = None) -> DataFrame:
+        """One row per named table of the current (or given) snapshot with its row count."""
+        snap = snapshot or self.published_snapshot()
+        counts = [
+            self.spark.read.parquet(self.table_path(snap, name)).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), "row_count"
+            )
+            for name in names
+        ]
+        return reduce(DataFrame.unionByName, counts)
+
+
+class WarehouseStore(SnapshotStore):
+    """The seven warehouse tables, conformed to their schemas."""
+
+    def write_table(self, snapshot: str, name: str, df: DataFrame) -> None:
+        """Write one table of an unpublished snapshot, conformed to its schema."""
+        conformed = _conform_to_warehouse(df, name)
+        conformed.write.parquet(self.table_path(snapshot, name))
+
     # -- reading and appending -------------------------------------------
     def read_table(self, name: str, columns: list[str] | None = None, snapshot: str | None = None) -> DataFrame:
         """Read chosen columns of a stored table from the current snapshot."""
-        snap = snapshot or self.current_snapshot()
-        if snap is None:
-            raise LookupError(f"no warehouse has been published under {self.root}")
+        snap = snapshot or self.published_snapshot()
         df = self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(self.table_path(snap, name))
         return df.select(*columns) if columns else df
 
@@ -81,24 +103,12 @@ class WarehouseStore:
 
     def append_table(self, name: str, df: DataFrame) -> None:
         """Append rows to a table of the current snapshot, binding columns by name."""
-        snap = self.current_snapshot()
-        if snap is None:
-            raise LookupError(f"no warehouse has been published under {self.root}")
+        snap = self.published_snapshot()
         _conform_to_warehouse(df, name).write.mode("append").parquet(self.table_path(snap, name))
 
     def row_counts(self, snapshot: str | None = None) -> DataFrame:
         """One row per stored table with its row count."""
-        snap = snapshot or self.current_snapshot()
-        parts = [
-            self.read_table(name, snapshot=snap).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count"
-            )
-            for name in WAREHOUSE_SCHEMAS
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self.count_rows(WAREHOUSE_SCHEMAS, snapshot)
 
 
 def _conform_to_warehouse(df: DataFrame, name: str) -> DataFrame:

@@ -10,6 +10,9 @@ import pytest
 
 from emporium import jobs
 from emporium.plans import analytics_sql as A
+from emporium.plans.basket_recommendations_sql import PERSONAL_PRODUCT_RECOMMENDATIONS_SQL
+from emporium.plans.city_names_sql import STANDARD_CITY_NAMES_SQL
+from emporium.plans.review_words_sql import LOW_REVIEW_WORDS_SQL
 from emporium.plans import quality_sql as Q
 from emporium.plans import warehouse_sql as W
 from emporium.streaming import reference_sql as S
@@ -50,6 +53,9 @@ CASES = {
     "purchase_weekday_hour": (jobs.purchase_weekday_hour, A.PURCHASE_WEEKDAY_HOUR_SQL, False),
     "multi_state_persons": (jobs.multi_state_persons, A.MULTI_STATE_PERSONS_SQL, False),
     "product_pair_counts": (jobs.product_pair_counts, A.PRODUCT_PAIR_COUNTS_SQL, False),
+    "personal_product_recommendations": (jobs.personal_product_recommendations, PERSONAL_PRODUCT_RECOMMENDATIONS_SQL, False),
+    "standard_city_names": (jobs.standard_city_names, STANDARD_CITY_NAMES_SQL, False),
+    "low_review_words": (jobs.low_review_words, LOW_REVIEW_WORDS_SQL, False),
     "zip_prefix_centroids": (jobs.zip_prefix_centroids, Q.ZIP_PREFIX_CENTROIDS_SQL, False),
     "order_line_distance": (jobs.order_line_distance, Q.ORDER_LINE_DISTANCE_SQL, False),
     "freight_by_distance_band": (jobs.freight_by_distance_band, Q.FREIGHT_BY_DISTANCE_BAND_SQL, False),
