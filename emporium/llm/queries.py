@@ -12,7 +12,8 @@ from emporium.llm.language_id import predict_languages, train_languages
 from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.packing import pack_documents
 from emporium.llm.quality import judge_quality
-from emporium.llm.repeated_passages import repeated_passages
+from emporium.llm.repeated_passages import repeated_passages, without_passages
+from emporium.llm.storage import stored
 from emporium.llm.secret_scan import KINDS, find_secrets
 from emporium.llm.source_divergence import source_divergence
 from emporium.llm.token_alignment import align_tokens
@@ -91,8 +92,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages of 20 or more words that several documents share, and which copy stays."""
-    return repeated_passages(_table(spark, folder, "documents"))
+    """Passages of 20 or more words that documents repeat from earlier text; the documents are also stored without them."""
+    docs = _table(spark, folder, "documents")
+    found = stored(repeated_passages(docs), "repeated-passages")
+    stored(without_passages(docs, found), "documents-without-repeats")
+    return found.select("doc_id", "first_word", "last_word")
 
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:

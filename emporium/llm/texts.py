@@ -26,7 +26,8 @@ ALPHANUMERIC = (
 LETTERS = ALPHANUMERIC & ~((_BYTES >= 0x30) & (_BYTES <= 0x39))
 
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES)
-_BYTE_VALUES = np.random.default_rng(20180917).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_EXACT_VALUES = np.random.default_rng(20180917).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE_VALUES = _EXACT_VALUES[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 HASHED_AT_ONCE = 1 << 16
 
@@ -61,16 +62,17 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def _sums(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _sums(self, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The polynomials of the byte runs starts[i] to ends[i], which lie in order within HASHED_AT_ONCE bytes."""
         data = self.data[starts[0] : ends[-1]]
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _POWERS[: len(data)], out=sums[1:])
+        np.cumsum(values[data] * _POWERS[: len(data)], out=sums[1:])
         starts, ends = starts - starts[0], ends - starts[0]
         return (sums[ends] - sums[starts]) * _INVERSE_POWERS[starts]
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, with A-Z and a-z equal. Needs little memory besides, however long a word is."""
+    def hashes(self, exact: bool = False) -> np.ndarray:
+        """A 64-bit hash of each word, with A-Z and a-z equal unless ``exact``. Needs little memory besides, however long a word is."""
+        values = _EXACT_VALUES if exact else _BYTE_VALUES
         out = np.zeros(len(self.starts), dtype=np.uint64)
         turns = np.flatnonzero(self.starts[1:] < self.starts[:-1]) + 1  # words may be listed in several passes over the text
         for i, last in zip([0, *turns.tolist()], [*turns.tolist(), len(out)], strict=True):
@@ -78,10 +80,10 @@ class Words:
                 start, end = int(self.starts[i]), int(self.ends[i])
                 j = i + max(1, int(np.searchsorted(self.ends[i:last], start + HASHED_AT_ONCE, side="right")))
                 if end - start <= HASHED_AT_ONCE:
-                    out[i:j] = self._sums(self.starts[i:j], self.ends[i:j])
+                    out[i:j] = self._sums(self.starts[i:j], self.ends[i:j], values)
                 else:
                     for at in reversed(range(start, end, HASHED_AT_ONCE)):
-                        out[i : i + 1] = out[i : i + 1] * _POWERS[-1] + self._sums(np.array([at]), np.array([min(end, at + HASHED_AT_ONCE)]))
+                        out[i : i + 1] = out[i : i + 1] * _POWERS[-1] + self._sums(np.array([at]), np.array([min(end, at + HASHED_AT_ONCE)]), values)
                 i = j
         return mix(out)
 

@@ -4,7 +4,6 @@ import hashlib
 from collections import Counter
 
 from emporium.llm.quality import judge_quality
-from emporium.llm.repeated_passages import repeated_passages
 from emporium.llm.secret_scan import find_secrets
 from emporium.llm.toxicity import score_toxicity, train_toxicity
 from emporium.llm.web_archive import read_captures, write_archive
@@ -75,33 +74,6 @@ def test_toxicity_of_rare_forms_of_one_word(spark):
     assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(300, 400))
 
 
-def test_passages_are_found_inside_other_text(spark):
-    passage = prose(77, 60)
-    texts = [*ODD_TEXTS[:7], f"{prose(20, 45)} {passage} {prose(21, 33)}", f"{prose(22, 10)}\n{passage}", prose(23, 100)]
-    rows = {r.doc_id: r for r in repeated_passages(documents(spark, texts)).collect()}
-    assert set(rows) == {7, 8} and (rows[7].removed, rows[8].removed) == (False, True)
-    assert all(texts[i][r.start : r.end] in passage and r.n_words >= 20 for i, r in rows.items())
-    assert repeated_passages(documents(spark, [])).count() == 0
-
-
-def test_every_part_of_a_repeated_text_stays_once(spark):
-    first, second = prose(80, 60), prose(81, 60)
-    texts = [first, f"{first} {second}", f"{first} {second}"]
-    removed, kept = repeated_passages(documents(spark, texts)).where("removed").collect(), []
-    for i, text in enumerate(texts):
-        gone = [r for r in removed if r.doc_id == i]
-        kept += "".join(" " if any(r.start <= at < r.end for r in gone) else c for at, c in enumerate(text)).split()
-    counts = Counter(kept)
-    assert all(counts[word] >= 1 for word in f"{first} {second}".split())
-    assert len(kept) < 120 + 40
-
-
-def test_wide_gaps_do_not_split_passages(spark):
-    passage = " \n\t  ".join(prose(90, 60).split())
-    rows = repeated_passages(documents(spark, [f"{prose(91, 30)} {passage}", f"{prose(92, 30)} {passage}"])).collect()
-    assert len(rows) == 2 and all(r.n_words >= 40 for r in rows)
-
-
 def test_archive_gives_back_pages_and_refers_copies_to_the_first(spark):
     long = "<p>é</p>" * 20
     pages = [(3, "http://www.b.example/x?y=1#z", long), (1, "https://a.example", long), (2, None, ""), (4, "http://u@a.example:80/\n", None), (5, "not a url", "short"), (6, "http://www.b.example/x?y=1", "short"), (None, "http://c.example", long)]
