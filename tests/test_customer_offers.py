@@ -25,7 +25,7 @@ def test_purchases_follow_every_person_of_a_customer_id(spark):
 
 def test_city_names_by_hand(spark):
     """Marks set apart, blanks of every kind, ties, equal names in other states, and null states."""
-    rows = [("SP", "São Paulo"), ("SP", "sao \t paulo "), ("SP", "São Paulo"), ("SP", "sao paulo"), ("SP", "São-Paulo"), ("RJ", "SAO PAULO"), (None, "b"), (None, "B"), ("SP", None), ("SP", " ")]
+    rows = [("SP", "São Paulo"), ("SP", "sao \t paulo "), ("SP", "Sa\u0303o Paulo"), ("SP", "sao paulo"), ("SP", "São-Paulo"), ("RJ", "SAO PAULO"), (None, "b"), (None, "B"), ("SP", None), ("SP", " ")]
     table = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "state string, city string, n int")
     names = standard_city_names([table.where("n < 3"), table.where("n >= 3")])
     found = {(r.state, r.city): r.standard_city for r in names.collect()}
