@@ -92,7 +92,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages of 20 or more words that documents repeat from earlier text; the documents are also stored without them."""
+    """Passages of 20 or more words that documents repeat from earlier text."""
+    return repeated_passages(_table(spark, folder, "documents")).select("doc_id", "first_word", "last_word")
+
+
+def cut_passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """The same passages; the documents are also stored without them, in a new work folder."""
     docs = _table(spark, folder, "documents")
     found = stored(repeated_passages(docs), "repeated-passages")
     stored(without_passages(docs, found), "documents-without-repeats")
