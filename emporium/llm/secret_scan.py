@@ -78,4 +78,8 @@ def find_secrets(docs: DataFrame, text_column: str = "text", repository_column:
     live = F.col("owners") == 1
     judged = each.select("row", "start", "kind", "end", "value").join(spread, "value").withColumn("live", live).where("kind < 3 or live")
     secrets = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories", "live")))
-    return scanned.select("row", "record").join(judged.groupBy("row").agg(secrets.alias("secrets")), "row", "left").select("record", F.coalesce("secrets", F.array().cast("array<struct<start:bigint,kind:int,end:bigint,owners:bigint,repositories:bigint,live:boolean>>")).alias("secrets"))
+    #: Only texts with candidates meet the verdicts, so the others are not shuffled.
+    none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint,owners:bigint,repositories:bigint,live:boolean>>")
+    suspected = scanned.where(F.size("found") > 0).select("row", "record").join(judged.groupBy("row").agg(secrets.alias("secrets")), "row", "left")
+    clean = scanned.where(F.size("found") == 0).select("record", none.alias("secrets"))
+    return clean.union(suspected.select("record", F.coalesce("secrets", none)))
