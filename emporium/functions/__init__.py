@@ -1,6 +1,7 @@
 """Shared column expressions."""
 
 from emporium.functions.columns import (
+    EARTH_RADIUS_KM,
     TIMESTAMP_FORMAT,
     as_of_date,
     exact_mean,
@@ -17,6 +18,7 @@ from emporium.functions.columns import (
 )
 
 __all__ = [
+    "EARTH_RADIUS_KM",
     "TIMESTAMP_FORMAT",
     "as_of_date",
     "exact_mean",

@@ -21,7 +21,7 @@ from emporium.operators.profiling import table_preview as _table_preview
 from emporium.operators.profiling import table_profile as _table_profile
 from emporium.operators.profiling import value_counts
 from emporium.operators.pairs import pair_counts
-from emporium.plans import analytics, approximate, basket_recommendations, cleaning, city_names, geo, models, quality, recommendations, reports, review_words
+from emporium.plans import active_buyer_ranges, analytics, approximate, basket_recommendations, cleaning, city_names, geo, models, quality, recommendations, reports, review_words
 from emporium.plans.dashboard import refresh_dashboard
 from emporium.plans.warehouse import Warehouse, open_warehouse, refresh_warehouse
 from emporium.schemas import ORDER_ITEMS
@@ -385,7 +385,19 @@ def freight_by_distance_band(spark: SparkSession, raw_dir: str) -> DataFrame:
     return geo.freight_by_distance_band(order_line_distance(spark, raw_dir))
 
 
+def sellers_near_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = extracts(spark, raw_dir)
+    return geo.sellers_near_customers(raw.customers, raw.sellers, geo.zip_prefix_centroids(raw.geolocation))
+
+
 # -- approximate ----------------------------------------------------------------
+def range_active_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store one summary per month in a new work folder, then answer every run of months from them."""
+    path = f"{new_work_dir(spark, 'active-buyers')}/months"
+    active_buyer_ranges.add_months(session_warehouse(spark, raw_dir), path)
+    return active_buyer_ranges.range_active_buyers(active_buyer_ranges.stored_months(spark, path))
+
+
 def approx_monthly_active_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.approx_monthly_active_buyers(session_warehouse(spark, raw_dir))
 

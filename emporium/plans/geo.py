@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions import exact_mean, great_circle_km
+from emporium.functions import EARTH_RADIUS_KM, exact_mean, great_circle_km
 
 # Distance bands in km: (label, lower bound inclusive, upper bound exclusive or None).
 DISTANCE_BANDS = (
@@ -88,3 +88,32 @@ def freight_by_distance_band(line_distances: DataFrame) -> DataFrame:
             F.try_divide(F.sum("freight_value").cast("double"), F.sum("price").cast("double")).alias("freight_share"),
         )
     )
+
+
+def _cells(point: str, size_km: float):
+    """The cell of a grid of cubes around the globe that a point (lat, lng in degrees) lies in, as an array of three numbers."""
+    lat, lng = F.radians(f"{point}_lat"), F.radians(f"{point}_lng")
+    place = (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat))
+    return F.array(*[F.floor(c * EARTH_RADIUS_KM / size_km).cast("int") for c in place])
+
+
+def sellers_near_customers(customers: DataFrame, sellers: DataFrame, centroids: DataFrame, max_km: float = 50.0) -> DataFrame:
+    """The sellers within ``max_km`` of each customer zip prefix, by the centroids of both prefixes.
+
+    Centroids are put into cubes as wide as the distance, in space rather than
+    on a map, so poles and the 180th meridian need no care. Prefixes that are
+    close enough lie in the same or neighbouring cubes, and only those meet.
+    Prefixes without a centroid are left out.
+    """
+    def placed(prefixes: DataFrame, name: str) -> DataFrame:
+        at = centroids.select(F.col("zip_code_prefix").alias(name), F.col("lat").alias(f"{name}_lat"), F.col("lng").alias(f"{name}_lng"))
+        return prefixes.distinct().join(at, name).withColumn("cell", _cells(name, max_km))
+
+    buyers = placed(customers.select(F.col("customer_zip_code_prefix").alias("buyer")), "buyer")
+    shops = placed(sellers.select(F.col("seller_zip_code_prefix").alias("shop")), "shop")
+    steps = F.array(*[F.array(*map(F.lit, (x, y, z))) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
+    around = shops.withColumn("step", F.explode(steps)).withColumn("cell", F.zip_with("cell", "step", lambda a, b: a + b))
+    distance = great_circle_km(*map(F.col, ("buyer_lat", "buyer_lng", "shop_lat", "shop_lng")))
+    near = buyers.join(around, "cell").select("buyer", "shop", F.when(F.col("buyer") == F.col("shop"), 0.0).otherwise(distance).alias("distance_km"))
+    shops_of = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("shop")).distinct()
+    return near.where(F.col("distance_km") <= max_km).join(shops_of, "shop").select(F.col("buyer").alias("customer_zip_code_prefix"), "seller_id", "distance_km")

@@ -107,6 +107,20 @@ SELECT CASE WHEN distance_km < 100 THEN '0-100' WHEN distance_km < 500 THEN '100
 FROM line_distance GROUP BY band
 """
 
+SELLERS_NEAR_CUSTOMERS_SQL = f"""
+WITH centroids AS ({ZIP_PREFIX_CENTROIDS_SQL}),
+buyers AS (SELECT DISTINCT customer_zip_code_prefix FROM customers),
+shops AS (SELECT DISTINCT seller_id, seller_zip_code_prefix FROM sellers),
+apart AS (
+  SELECT b.customer_zip_code_prefix, s.seller_id, 2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(sg.lat) - radians(cg.lat)) / 2), 2)
+           + cos(radians(cg.lat)) * cos(radians(sg.lat)) * pow(sin((radians(sg.lng) - radians(cg.lng)) / 2), 2)
+         ))) AS distance_km
+  FROM buyers b JOIN centroids cg ON cg.zip_code_prefix = b.customer_zip_code_prefix
+  CROSS JOIN shops s JOIN centroids sg ON sg.zip_code_prefix = s.seller_zip_code_prefix)
+SELECT * FROM apart WHERE distance_km <= 50
+"""
+
 HEAVY_HITTER_SELLERS_SQL = """
 SELECT seller_id, COUNT(*) AS approx_lines FROM order_items GROUP BY seller_id
 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM order_items)

@@ -59,6 +59,7 @@ CASES = {
     "zip_prefix_centroids": (jobs.zip_prefix_centroids, Q.ZIP_PREFIX_CENTROIDS_SQL, False),
     "order_line_distance": (jobs.order_line_distance, Q.ORDER_LINE_DISTANCE_SQL, False),
     "freight_by_distance_band": (jobs.freight_by_distance_band, Q.FREIGHT_BY_DISTANCE_BAND_SQL, False),
+    "sellers_near_customers": (jobs.sellers_near_customers, Q.SELLERS_NEAR_CUSTOMERS_SQL, False),
     "heavy_hitter_sellers": (jobs.heavy_hitter_sellers, Q.HEAVY_HITTER_SELLERS_SQL, False),
     "order_payment_reconciliation": (jobs.order_payment_reconciliation, Q.ORDER_PAYMENT_RECONCILIATION_SQL, False),
     "referential_integrity_report": (jobs.referential_integrity_report, Q.REFERENTIAL_INTEGRITY_REPORT_SQL, False),
