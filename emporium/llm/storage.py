@@ -15,11 +15,21 @@ from pyspark.sql import DataFrame
 from emporium.session import new_work_dir
 
 
+#: Spark then removes the shuffle files of a finished write, which otherwise stay until the driver collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and return the stored table."""
-    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` once as Parquet in the shared folder and return the stored table. Its shuffle files go at once."""
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, purpose)}/table"
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
