@@ -28,6 +28,8 @@ from emporium.llm.storage import open_folder, stored
 ARCHIVE_BYTES = 256 << 20
 BLOCK_LINES = 2000
 REVISIT_FROM_BYTES = 100
+#: Archive bytes for each task that looks up pages.
+BYTES_PER_READER = 8 << 20
 NO_ID = -(2**63)
 
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)(?::[0-9]*)?([^#]*)"
@@ -132,6 +134,7 @@ class CaptureIndex:
     folder: str
     first: list[tuple[str, int]]
     directories: list[tuple[str, int, int]]
+    archive_bytes: int
 
 
 def write_archive(pages: DataFrame, folder: str, date: str = "2018-10-17T00:00:00Z") -> CaptureIndex:
@@ -153,7 +156,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2018-10-17T00:00:0
     ordered = captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     files = stored(ordered.mapInArrow(lambda batches: _write_index(batches, folder), schema), "index-files").collect()
     files.sort(key=lambda row: (row["key"].encode(), row["page_id"]))
-    return CaptureIndex(folder, [(row["key"].encode(), row["page_id"]) for row in files], [(row["file"], row["offset"], row["length"]) for row in files])
+    return CaptureIndex(folder, [(row["key"].encode(), row["page_id"]) for row in files], [(row["file"], row["offset"], row["length"]) for row in files], captures.agg(F.sum("length")).first()[0] or 0)
 
 
 class _Reader:
@@ -213,6 +216,6 @@ def read_captures(index: CaptureIndex, wanted: DataFrame, with_payload: bool = T
     page_id = F.coalesce(F.col("page_id").cast("bigint"), F.lit(NO_ID))
     keys = wanted.select(url_key(F.col("url")).alias("key"), page_id.alias("page_id")).distinct()
     shared = wanted.sparkSession.sparkContext.broadcast(index)
-    ordered = keys.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+    ordered = keys.repartitionByRange(1 + index.archive_bytes // BYTES_PER_READER, "key", "page_id").sortWithinPartitions("key", "page_id")
     schema = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
     return ordered.mapInArrow(lambda batches: _read(batches, shared.value, with_payload), schema)
