@@ -8,6 +8,8 @@ Spark's own table commit recorded are ever read; files of lost tasks are not.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -21,12 +23,24 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and return the stored table. Its shuffle files go at once."""
+    return _write(df, f"{new_work_dir(df.sparkSession, purpose)}/table")
+
+
+@contextmanager
+def briefly_stored(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``stored`` for a large table that is no longer needed after the with block, which removes it."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    yield _write(df, path)
+    system, folder = open_folder(path)
+    system.delete_dir(folder)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = f"{new_work_dir(spark, purpose)}/table"
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
