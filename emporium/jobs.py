@@ -21,7 +21,7 @@ from emporium.operators.profiling import table_preview as _table_preview
 from emporium.operators.profiling import table_profile as _table_profile
 from emporium.operators.profiling import value_counts
 from emporium.operators.pairs import pair_counts
-from emporium.plans import active_buyer_ranges, analytics, approximate, basket_recommendations, cleaning, city_names, geo, models, quality, recommendations, reports, review_words
+from emporium.plans import active_buyer_ranges, analytics, approximate, basket_recommendations, category_patterns, cleaning, city_names, geo, models, quality, recommendations, reports, review_words
 from emporium.plans.dashboard import refresh_dashboard
 from emporium.plans.warehouse import Warehouse, open_warehouse, refresh_warehouse
 from emporium.schemas import ORDER_ITEMS
@@ -291,6 +291,14 @@ def repeat_purchase_interval(spark: SparkSession, raw_dir: str) -> DataFrame:
     return found
 
 
+def next_category_patterns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = extracts(spark, raw_dir)
+    bought = category_patterns.purchased_categories(
+        _orders_parsed(spark, raw_dir), raw.order_items, raw.customers, session_warehouse(spark, raw_dir).dim_products
+    )
+    return category_patterns.next_category_patterns(bought.checkpoint(eager=True))
+
+
 def category_price_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.category_price_trend(session_warehouse(spark, raw_dir))
 
