@@ -26,19 +26,22 @@ def personal_product_recommendations(purchases: DataFrame, pairs: DataFrame, lim
 
     Persons with the same purchases get the same products, so scores are made
     once per distinct set of purchases. Most persons buy a single product: even
-    one that a third of all persons bought is then one set.
+    one that a third of all persons bought is then one set. Sets go by a number,
+    so that of a person with very many purchases is not copied to each of them.
     """
     persons = purchases.groupBy("customer_unique_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
     persons = persons.checkpoint(eager=True)
-    sets = persons.select("products").distinct().select("products", F.explode("products").alias("bought"))
+    sets = persons.select("products").distinct().withColumn("purchase_set", F.monotonically_increasing_id()).checkpoint(eager=True)
+    bought = sets.select("purchase_set", F.explode("products").alias("bought"))
     partners = pairs.select(F.col("product_a").alias("bought"), F.col("product_b").alias("product_id"), "together_orders").unionByName(
         pairs.select(F.col("product_b").alias("bought"), F.col("product_a").alias("product_id"), "together_orders")
     )
     scored = (
-        sets.join(partners, "bought")
-        .where(~F.array_contains("products", F.col("product_id")))
-        .groupBy("products", "product_id")
+        bought.join(partners, "bought")
+        .groupBy("purchase_set", "product_id")
         .agg(F.sum("together_orders").alias("score"))
+        .join(bought.withColumnRenamed("bought", "product_id"), ["purchase_set", "product_id"], "left_anti")
     )
-    best = top_k_per_group(scored, ["products"], [F.desc("score"), F.asc("product_id")], limit, rank_col="position", salt_cols=["product_id"])
-    return persons.join(best, "products").select("customer_unique_id", F.col("position").cast("int"), "product_id", "score")
+    best = top_k_per_group(scored, ["purchase_set"], [F.desc("score"), F.asc("product_id")], limit, rank_col="position", salt_cols=["product_id"])
+    buyers = persons.join(sets, "products").select("customer_unique_id", "purchase_set")
+    return buyers.join(best, "purchase_set").select("customer_unique_id", F.col("position").cast("int"), "product_id", "score")

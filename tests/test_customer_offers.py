@@ -16,6 +16,16 @@ def test_recommendations_by_hand(spark):
     assert personal_product_recommendations(purchases.where("false"), pairs).count() == 0
 
 
+def test_a_person_with_very_many_purchases(spark):
+    """One person bought 6,000 products, each sold together with one other product."""
+    products = spark.range(6000).select(F.format_string("product %032d", "id").alias("product_id"))
+    pairs = products.select(F.col("product_id").alias("product_a"), F.concat(F.lit("with "), "product_id").alias("product_b"), F.lit(2).cast("bigint").alias("together_orders"))
+    found = personal_product_recommendations(products.select(F.lit("one").alias("customer_unique_id"), "product_id"), pairs, limit=2)
+    assert [tuple(r) for r in found.orderBy("position").collect()] == [("one", i + 1, f"with product {i:032d}", 2) for i in range(2)]
+    shuffled = [node for node in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate" in node and "sum(" in node]
+    assert shuffled and not any("products#" in node for node in shuffled)
+
+
 def test_purchases_follow_every_person_of_a_customer_id(spark):
     orders = spark.createDataFrame([("o1", "c1"), ("o1", "c1"), ("o2", "gone")], "order_id string, customer_id string")
     items = spark.createDataFrame([("o1", "p"), ("o1", "p"), ("o2", "q"), ("o3", "r")], "order_id string, product_id string")
