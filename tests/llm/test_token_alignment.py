@@ -3,11 +3,12 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from emporium.llm.token_alignment import align_tokens
+from emporium.llm.token_alignment import _alignments, align_tokens
 from tests.llm.conftest import documents, prose
 
 
@@ -73,3 +74,12 @@ def test_repeated_rows_and_empty_table(spark, files):
     found = sorted((r.doc_id or 0, r.n_a, r.count_sum) for r in align_tokens(rows, *files).collect())
     assert found == [(0, 1, 3), (1, 2, 5), (1, 2, 5), (2, 0, 0)]
     assert align_tokens(rows.where("false"), *files).count() == 0
+
+
+def test_every_aligned_text_is_a_row_of_its_own(files):
+    """A slice of many texts in one row would grow with them, and readers hold thousands of rows at once."""
+    texts = [prose(i, 40) for i in range(200)]
+    batch = pa.RecordBatch.from_pydict({"row": range(200), "doc_id": range(200), "text": texts})
+    aligned = pa.Table.from_batches(_alignments([batch], *files))
+    assert aligned["doc_id"].to_pylist() == list(range(200)) and set(aligned["slice"].to_pylist()) == {0}
+    assert [len(pairs) > 0 for pairs in aligned["pairs"].to_pylist()] == [True] + [False] * 199
