@@ -66,20 +66,28 @@ def revenue_running_total(wh: Warehouse) -> DataFrame:
 
 
 def revenue_rollup(wh: Warehouse) -> DataFrame:
-    """Revenue with freight and distinct orders at month, quarter, year and total level."""
-    levels = F.create_map(
-        F.lit(0), F.lit("month"), F.lit(1), F.lit("quarter"), F.lit(3), F.lit("year"), F.lit(7), F.lit("total")
-    )
-    return (
-        wh.fact_orders.join(wh.dates(), "date_key")
-        .rollup("year", "quarter", "month")
-        .agg(
-            sum_as_double(gross()).alias("total_revenue"),
-            F.countDistinct("order_id").alias("total_orders"),
-            F.grouping_id().alias("_gid"),
-        )
-        .select(levels[F.col("_gid")].alias("level"), "year", "quarter", "month", "total_revenue", "total_orders")
-    )
+    """Revenue with freight and distinct orders at month, quarter, year and total level.
+
+    Lines are brought together by order once. An order counts at each level in
+    the first of its months there, so the levels are plain sums.
+    """
+    lines = wh.fact_orders.join(wh.dates(), "date_key").select("order_id", "year", "quarter", "month", gross().alias("_gross"))
+    months = lines.repartition("order_id").groupBy("order_id", "year", "quarter", "month").agg(F.sum("_gross").alias("_revenue"))
+
+    def counts_in(*period: str) -> Column:
+        first = F.row_number().over(Window.partitionBy("order_id", *period).orderBy("year", "quarter", "month")) == 1
+        return (first & F.col("order_id").isNotNull()).cast("bigint")
+
+    levels = {"month": ("year", "quarter", "month"), "quarter": ("year", "quarter"), "year": ("year",), "total": ()}
+    counted = months.withColumns({f"_{level}": counts_in(*period) for level, period in levels.items()})
+    sums = counted.rollup("year", "quarter", "month").agg(
+        sum_as_double("_revenue").alias("total_revenue"),
+        *[F.sum(f"_{level}").alias(f"_{level}") for level in levels],
+        F.grouping_id().alias("_gid"),
+    )
+    level = F.element_at(F.array(*map(F.lit, levels)), F.bit_count("_gid") + 1)
+    orders = F.element_at(F.array(*[f"_{level}" for level in levels]), F.bit_count("_gid") + 1)
+    return sums.select(level.alias("level"), "year", "quarter", "month", "total_revenue", orders.alias("total_orders"))
 
 
 def _month_before(value: str) -> Column:

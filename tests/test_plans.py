@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 
 from emporium import jobs
+from emporium.plans.analytics import revenue_rollup
 from tests.conftest import data_dir
 
 PURE_PLANS = [
@@ -45,3 +48,19 @@ def test_price_filter_reaches_the_scan(spark):
     df = jobs.top_sellers(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(price)" in plan
+
+
+def test_rollup_brings_lines_together_once_for_all_levels(spark):
+    plan = _plan(jobs.revenue_rollup(spark, data_dir("sf0.001")))
+    assert plan.rindex("Expand") < plan.index("hashpartitioning(order_id")
+
+
+def test_rollup_counts_an_order_of_several_months_once_above_them(spark):
+    days = spark.createDataFrame([(1, 2018, 1, 1), (2, 2018, 1, 2), (3, 2018, 2, 4)], "date_key bigint, year int, quarter int, month int")
+    lines = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("a", 3), ("b", 2), (None, 3)], "order_id string, date_key bigint")
+    facts = lines.selectExpr("*", "cast(1 as decimal(12,2)) as price", "cast(0.5 as decimal(12,2)) as freight_value")
+    found = {tuple(r) for r in revenue_rollup(SimpleNamespace(fact_orders=facts, dates=lambda: days)).collect()}
+    assert found == {
+        ("month", 2018, 1, 1, 3.0, 1), ("month", 2018, 1, 2, 3.0, 2), ("month", 2018, 2, 4, 3.0, 1),
+        ("quarter", 2018, 1, None, 6.0, 2), ("quarter", 2018, 2, None, 3.0, 1), ("year", 2018, None, None, 9.0, 2), ("total", None, None, None, 9.0, 2),
+    }
