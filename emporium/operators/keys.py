@@ -26,7 +26,8 @@ def with_surrogate_key(df: DataFrame, key_col: str, start: int = 0) -> DataFrame
     must follow the keys of an existing dimension).
     """
     cols = df.columns
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(KEY_BUCKETS))
+    # never null, so the join below filters neither side and both share one pass over ``df``
+    bucket = F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(KEY_BUCKETS)), F.lit(0))
     in_bucket = Window.partitionBy("_key_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
     dealt = df.withColumn("_key_bucket", bucket)
     # one row per bucket, so a single task can add them up
