@@ -163,8 +163,9 @@ def build_fact_orders(
             "order_id", "product_id", "seller_id", "price", "freight_value",
             F.col("order_item_id").alias("quantity"),
         )
+        .join(broadcast_if_small(dim_sellers.select("seller_key", "seller_id")), "seller_id", "left")
+        .drop("seller_id")
         .join(dim_products.select("product_key", "product_id"), "product_id", "left")
-        .join(dim_sellers.select("seller_key", "seller_id"), "seller_id", "left")
     )
     with_lines = orders.join(lines, "order_id", "inner")
     line_orders = items.select("order_id").distinct()
