@@ -19,7 +19,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions import great_circle_km, seconds_between
@@ -237,6 +237,44 @@ def rfm_kmeans_segments(wh: Warehouse, model_dir: str, k: int = 5, as_of=None) -
 
 
 # -- churn -----------------------------------------------------------------------------
+def purchase_histories(rows: DataFrame, cutoff: Column, end: Column) -> DataFrame:
+    """Per person: the history up to ``cutoff`` (null without one), the whole one up to ``end``, and label 0 for those who bought in between.
+
+    Both come from one pass, which first brings the lines of an order together.
+    """
+    orders = rows.groupBy("customer_unique_id", "order_id").agg(
+        *[
+            column.alias(f"{part}_{name}")
+            for part, when in (("before", F.col("full_date") <= cutoff), ("whole", F.lit(True)))
+            for name, column in {
+                "first": F.min(F.when(when, F.col("full_date"))),
+                "last": F.max(F.when(when, F.col("full_date"))),
+                "value": F.sum(F.when(when, F.col("price") + F.col("freight_value"))),
+                "lines": F.count(F.when(when, F.lit(1))),
+            }.items()
+        ]
+    )
+
+    def history(part: str, upto: Column) -> Column:
+        first, last, value, lines = (F.col(f"{part}_{name}") for name in ("first", "last", "value", "lines"))
+        return F.when(
+            F.max(last).isNotNull(),
+            F.struct(
+                F.datediff(upto, F.max(last)).cast("double").alias("recency_days"),
+                F.datediff(upto, F.min(first)).cast("double").alias("tenure_days"),
+                F.count(F.when(last.isNotNull(), F.col("order_id"))).cast("double").alias("frequency"),
+                F.coalesce(F.sum(value), F.lit(0)).cast("double").alias("monetary"),
+                F.sum(lines).cast("double").alias("lines"),
+            ),
+        )
+
+    return orders.groupBy("customer_unique_id").agg(
+        history("before", cutoff).alias("before"),
+        history("whole", end).alias("whole"),
+        F.when(F.max("whole_last") > cutoff, 0.0).otherwise(1.0).alias("label"),
+    )
+
+
 def churn_model(wh: Warehouse, model_dir: str, horizon_days: int = 180) -> DataFrame:
     """Probability that a person does not buy again within ``horizon_days``.
 
@@ -245,31 +283,11 @@ def churn_model(wh: Warehouse, model_dir: str, horizon_days: int = 180) -> DataF
     cutoff, the label is whether they bought after it. The fitted model then
     scores every person on their full history.
     """
-    rows = (
-        wh.fact_orders.join(wh.dim_customers, "customer_key")
-        .join(wh.dates(), "date_key")
-        .select("customer_unique_id", "order_id", "full_date", F.col("price"), F.col("freight_value"))
-    )
-    end = rows.agg(F.max("full_date")).first()[0]
-    cutoff = F.date_sub(F.lit(end), horizon_days)
-
-    def history(upto) -> DataFrame:
-        h = rows.where(F.col("full_date") <= upto)
-        return h.groupBy("customer_unique_id").agg(
-            F.datediff(upto, F.max("full_date")).cast("double").alias("recency_days"),
-            F.datediff(upto, F.min("full_date")).cast("double").alias("tenure_days"),
-            F.countDistinct("order_id").cast("double").alias("frequency"),
-            F.coalesce(F.sum(F.col("price") + F.col("freight_value")), F.lit(0)).cast("double").alias("monetary"),
-            F.count(F.lit(1)).cast("double").alias("lines"),
-        )
-
-    later = rows.where(F.col("full_date") > cutoff).select("customer_unique_id").distinct().withColumn("_back", F.lit(1.0))
-    train = (
-        history(cutoff)
-        .join(later, "customer_unique_id", "left")
-        .withColumn("label", F.when(F.col("_back").isNull(), 1.0).otherwise(0.0))
-        .checkpoint(eager=True)
-    )
+    dated = wh.fact_orders.join(wh.dates(), "date_key")
+    end = dated.where(F.col("customer_key").isNotNull()).agg(F.max("full_date")).first()[0]
+    persons = purchase_histories(dated.join(wh.dim_customers, "customer_key"), F.date_sub(F.lit(end), horizon_days), F.lit(end))
+    persons = persons.checkpoint(eager=True)
+    train = persons.where(F.col("before").isNotNull()).select("customer_unique_id", "before.*", "label")
     feats = ["recency_days", "tenure_days", "frequency", "monetary", "lines"]
     pipeline = Pipeline(
         stages=[
@@ -280,7 +298,7 @@ def churn_model(wh: Warehouse, model_dir: str, horizon_days: int = 180) -> DataF
     )
     model = pipeline.fit(train)
     model.write().save(f"{model_dir}/churn")
-    return model.transform(history(F.lit(end))).select(
+    return model.transform(persons.select("customer_unique_id", "whole.*")).select(
         "customer_unique_id",
         F.col("recency_days").cast("int").alias("days_since_last_purchase"),
         F.col("frequency").cast("bigint").alias("frequency"),

@@ -69,3 +69,17 @@ def test_forecast_flags_a_falling_series(spark):
     out = models.category_revenue_forecast(wh)
     assert out.select("category").distinct().count() * 3 == out.count()
     assert out.where(F.col("declining") != (F.col("monthly_trend") < 0)).count() == 0
+
+
+def test_purchase_histories_hold_both_spans_from_one_pass(spark):
+    rows = spark.createDataFrame(
+        [("p", "a", "2018-01-01", 10.0), ("p", "a", "2018-01-01", 5.0), ("p", "b", "2018-03-01", None), ("q", "c", "2018-03-02", 7.0), ("r", None, "2018-01-11", 1.0)],
+        "customer_unique_id string, order_id string, day string, cost double",
+    ).selectExpr("customer_unique_id", "order_id", "date(day) as full_date", "cast(cost as decimal(12,2)) as price", "cast(1 as decimal(12,2)) as freight_value")
+    cutoff, end = F.lit("2018-01-31").cast("date"), F.lit("2018-03-02").cast("date")
+    found = {r[0]: (r.before and tuple(r.before), tuple(r.whole), r.label) for r in models.purchase_histories(rows, cutoff, end).collect()}
+    assert found == {
+        "p": ((30.0, 30.0, 1.0, 17.0, 2.0), (1.0, 60.0, 2.0, 17.0, 3.0), 0.0),
+        "q": (None, (0.0, 0.0, 1.0, 8.0, 1.0), 0.0),
+        "r": ((20.0, 20.0, 0.0, 2.0, 1.0), (50.0, 50.0, 0.0, 2.0, 1.0), 1.0),
+    }
