@@ -242,6 +242,8 @@ def merge_delivery(raw: RawExtracts, store: WarehouseStore) -> str:
             all_items.join(changed_sellers, "seller_id", "left_semi").select("order_id"),
         ]
     ).distinct()
+    # the facts below need these ids five times
+    touched = touched.checkpoint(eager=True)
     rebuilt = build_fact_orders(
         parse_order_timestamps(all_orders.join(touched, "order_id", "left_semi")),
         all_items.join(touched, "order_id", "left_semi"),
