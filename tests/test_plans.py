@@ -7,7 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from emporium import jobs
+from emporium.operators.keys import with_surrogate_key
 from emporium.plans.analytics import revenue_rollup
+from emporium.plans.cleaning import parse_order_timestamps
+from emporium.plans.warehouse import build_fact_orders
 from tests.conftest import data_dir
 
 PURE_PLANS = [
@@ -64,3 +67,18 @@ def test_rollup_counts_an_order_of_several_months_once_above_them(spark):
         ("month", 2018, 1, 1, 3.0, 1), ("month", 2018, 1, 2, 3.0, 2), ("month", 2018, 2, 4, 3.0, 1),
         ("quarter", 2018, 1, None, 6.0, 2), ("quarter", 2018, 2, None, 3.0, 1), ("year", 2018, None, None, 9.0, 2), ("total", None, None, None, 9.0, 2),
     }
+
+
+def test_keys_bring_distinct_rows_together_once(spark):
+    rows = spark.range(100).selectExpr("cast(id % 50 as string) as name", "id % 50 as size").dropDuplicates()
+    keyed = with_surrogate_key(rows, "key")
+    assert sorted(r.key for r in keyed.collect()) == list(range(50))
+    assert "ReusedExchange" in _plan(keyed)
+
+
+def test_lines_leave_their_seller_id_before_they_are_dealt_by_product(spark):
+    raw = jobs.extracts(spark, data_dir("sf0.001"))
+    wh = jobs.session_warehouse(spark, data_dir("sf0.001"))
+    facts = build_fact_orders(parse_order_timestamps(raw.order_headers), raw.order_items, wh.dim_customers, wh.dim_products, wh.dim_sellers, wh.dim_date)
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter, (product_id") < plan.index("Join LeftOuter, (seller_id")
