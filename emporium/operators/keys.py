@@ -13,12 +13,37 @@ are distinct, so the buckets are balanced even when one natural key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY_BUCKETS = 1 << 14
 
 
+def _bucket(cols: list[str]) -> Column:
+    # never null, so a join on it filters neither side and both share one pass over the rows
+    return F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(KEY_BUCKETS)), F.lit(0))
+
+
+def _first_ranks(sizes: DataFrame) -> DataFrame:
+    """Rows in lower buckets, from one row (_key_bucket, _rows) per bucket: few enough for a single task to add up."""
+    lower = F.sum("_rows").over(Window.orderBy("_key_bucket")) - F.col("_rows")
+    return sizes.select("_key_bucket", lower.alias("_lower"))
+
+
+def distinct_with_surrogate_key(df: DataFrame, key_col: str) -> DataFrame:
+    """The distinct rows of ``df`` with the keys that ``with_surrogate_key`` gives them.
+
+    Equal rows share a bucket, so each bucket drops its own copies and the rows
+    are shuffled once for both steps; copies collapse before that shuffle. A
+    bucket, one row in KEY_BUCKETS, is held in memory.
+    """
+    cols = df.columns
+    alike = df.groupBy(_bucket(cols).alias("_key_bucket")).agg(F.collect_set(F.struct(*cols)).alias("_distinct"))
+    firsts = _first_ranks(alike.select("_key_bucket", F.size("_distinct").alias("_rows")))
+    ranked = alike.join(firsts, "_key_bucket").select("_lower", F.posexplode(F.sort_array("_distinct")).alias("_rank", "_row"))
+    return ranked.select((F.col("_lower") + F.col("_rank")).cast("bigint").alias(key_col), *[F.col("_row")[c].alias(c) for c in cols])
+
+
 def with_surrogate_key(df: DataFrame, key_col: str, start: int = 0) -> DataFrame:
     """Prepend a distinct, non-null bigint key to each (distinct) row of ``df``.
 
@@ -26,14 +51,9 @@ def with_surrogate_key(df: DataFrame, key_col: str, start: int = 0) -> DataFrame
     must follow the keys of an existing dimension).
     """
     cols = df.columns
-    # never null, so the join below filters neither side and both share one pass over ``df``
-    bucket = F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(KEY_BUCKETS)), F.lit(0))
     in_bucket = Window.partitionBy("_key_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-    dealt = df.withColumn("_key_bucket", bucket)
-    # one row per bucket, so a single task can add them up
-    sizes = dealt.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    lower = F.sum("_rows").over(Window.orderBy("_key_bucket")) - F.col("_rows")
-    firsts = sizes.select("_key_bucket", lower.alias("_lower"))
+    dealt = df.withColumn("_key_bucket", _bucket(cols))
+    firsts = _first_ranks(dealt.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_rows")))
     ranked = dealt.withColumn("_rank", F.row_number().over(in_bucket) - 1).join(firsts, "_key_bucket")
     return ranked.select((F.lit(start) + F.col("_lower") + F.col("_rank")).cast("bigint").alias(key_col), *cols)
 

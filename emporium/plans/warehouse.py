@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from emporium.functions import month_name
 from emporium.operators.dedup import drop_duplicate_rows
 from emporium.operators.joins import broadcast_if_small
-from emporium.operators.keys import with_surrogate_key
+from emporium.operators.keys import distinct_with_surrogate_key, with_surrogate_key
 from emporium.plans.cleaning import (
     fill_unknown_categories,
     parse_order_timestamps,
@@ -94,7 +94,7 @@ def build_dim_date(orders_parsed: DataFrame, reviews_parsed: DataFrame) -> DataF
 
 def build_dim_customers(customers: DataFrame) -> DataFrame:
     """Distinct whole customer rows with every column and ``customer_key``."""
-    return with_surrogate_key(drop_duplicate_rows(customers), "customer_key")
+    return distinct_with_surrogate_key(customers, "customer_key")
 
 
 PRODUCT_DIMENSION_COLUMNS = (
@@ -126,7 +126,7 @@ def build_dim_products(products: DataFrame, translation: DataFrame) -> DataFrame
 
 def build_dim_sellers(sellers: DataFrame) -> DataFrame:
     """Distinct whole seller rows with every column and ``seller_key``."""
-    return with_surrogate_key(drop_duplicate_rows(sellers), "seller_key")
+    return distinct_with_surrogate_key(sellers, "seller_key")
 
 
 # -- facts ----------------------------------------------------------------

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from emporium import jobs
-from emporium.operators.keys import with_surrogate_key
+from emporium.operators.keys import distinct_with_surrogate_key, with_surrogate_key
 from emporium.plans.analytics import revenue_rollup
 from emporium.plans.cleaning import parse_order_timestamps
 from emporium.plans.warehouse import build_fact_orders
@@ -82,3 +82,10 @@ def test_lines_leave_their_seller_id_before_they_are_dealt_by_product(spark):
     facts = build_fact_orders(parse_order_timestamps(raw.order_headers), raw.order_items, wh.dim_customers, wh.dim_products, wh.dim_sellers, wh.dim_date)
     plan = facts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join LeftOuter, (product_id") < plan.index("Join LeftOuter, (seller_id")
+
+
+def test_distinct_rows_get_their_keys_in_one_shuffle(spark):
+    rows = spark.range(400).selectExpr("if(id % 50 = 7, null, cast(id % 50 as string)) as name", "id % 25 as size")
+    keyed = distinct_with_surrogate_key(rows, "key")
+    assert sorted(map(tuple, keyed.collect())) == sorted(map(tuple, with_surrogate_key(rows.distinct(), "key").collect()))
+    assert "hashpartitioning(name" not in _plan(keyed)
