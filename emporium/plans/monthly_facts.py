@@ -66,7 +66,7 @@ def merge_late_lines(store: MonthlyFacts, lines: DataFrame, orders: DataFrame, d
     the current snapshot stays. Each delivery is to be merged once; a merge that
     was stopped has changed nothing and can be run again.
     """
-    late = orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    late = orders.join(broadcast_if_small(lines.select("order_id").distinct()), "order_id", "left_semi")
     dates = broadcast_if_small(dimensions.dim_date, DATE_BROADCAST_ROWS)
     added = build_fact_orders(late, lines, dimensions.dim_customers, dimensions.dim_products, dimensions.dim_sellers, dates)
     added = added.checkpoint(eager=True)

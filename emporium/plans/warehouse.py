@@ -143,10 +143,10 @@ def build_fact_orders(
     Every order row (copies included) is kept; lookups return null on no
     match and multiply rows on several. Product and seller keys are resolved
     on the lines before they meet the orders, so empty orders never carry a
-    null join key into a shuffle. The order-to-line step is an inner join
-    plus an anti join rather than one outer join: adaptive execution can then
-    split a hot order on either side, and the anti join only sees distinct
-    order ids.
+    null join key into a shuffle. The order-to-line step is an inner join,
+    so adaptive execution can split a hot order on either side, plus a lookup
+    in the distinct order ids of the lines for orders without any. Both read
+    the same keyed orders, which are therefore dealt out by order id once.
     """
     orders = orders_parsed.select(
         "order_id",
@@ -167,17 +167,25 @@ def build_fact_orders(
         .drop("seller_id")
         .join(dim_products.select("product_key", "product_id"), "product_id", "left")
     )
-    with_lines = orders.join(lines, "order_id", "inner")
-    line_orders = items.select("order_id").distinct()
-    without_lines = orders.join(line_orders, "order_id", "left_anti").select(
-        *orders.columns,
-        F.lit(None).cast("bigint").alias("seller_key"),
-        F.lit(None).cast("bigint").alias("product_key"),
-        F.lit(None).cast("decimal(12,2)").alias("price"),
-        F.lit(None).cast("decimal(12,2)").alias("freight_value"),
-        F.lit(None).cast("int").alias("quantity"),
-    )
-    fact = with_lines.unionByName(without_lines, allowMissingColumns=True)
+    # orders without an id go their own way, so that both joins below read the same rows and share one pass over them
+    named = orders.where(F.col("order_id").isNotNull())
+    with_lines = named.join(lines.drop("product_id"), "order_id", "inner")
+    line_orders = items.select(F.col("order_id").alias("_line_order")).distinct()
+    looked_up = named.join(line_orders, F.col("order_id") == F.col("_line_order"), "left")
+    empty = looked_up.where(F.col("_line_order").isNull())
+
+    def without_lines(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            *orders.columns,
+            F.lit(None).cast("bigint").alias("seller_key"),
+            F.lit(None).cast("bigint").alias("product_key"),
+            F.lit(None).cast("decimal(12,2)").alias("price"),
+            F.lit(None).cast("decimal(12,2)").alias("freight_value"),
+            F.lit(None).cast("int").alias("quantity"),
+        )
+
+    # a union keeps the column names of its first part apart, so neither of the two that share their rows comes first
+    fact = without_lines(orders.where(F.col("order_id").isNull())).unionByName(with_lines).unionByName(without_lines(empty))
     return fact.select(
         "order_id", "customer_key", "seller_key", "product_key", "date_key",
         "price", "freight_value", "quantity", "order_status",

@@ -84,6 +84,21 @@ def test_lines_leave_their_seller_id_before_they_are_dealt_by_product(spark):
     assert plan.index("Join LeftOuter, (product_id") < plan.index("Join LeftOuter, (seller_id")
 
 
+def test_orders_are_dealt_out_once_for_those_with_and_without_lines(spark):
+    raw = jobs.extracts(spark, data_dir("sf0.001"))
+    wh = jobs.session_warehouse(spark, data_dir("sf0.001"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = _plan(build_fact_orders(parse_order_timestamps(raw.order_headers), raw.order_items, wh.dim_customers, wh.dim_products, wh.dim_sellers, wh.dim_date))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert any("ReusedExchange" in line and "customer_key" in line and "hashpartitioning(order_id" in line for line in plan.splitlines())
+
+
 def test_distinct_rows_get_their_keys_in_one_shuffle(spark):
     rows = spark.range(400).selectExpr("if(id % 50 = 7, null, cast(id % 50 as string)) as name", "id % 25 as size")
     keyed = distinct_with_surrogate_key(rows, "key")
